@@ -398,3 +398,31 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(None).cast("date").alias("valid_to"),
                           F.lit(True).alias("is_current")))
     return versions.unionByName(no_country)
+
+
+def export_raw_lines_csv(raw: DataFrame, path: str) -> None:
+    """Write raw shop lines back as one header CSV per source file, in line order."""
+    from starloom.sources import write_csv_per_group
+
+    lines = raw.dropDuplicates(["src_file", "src_row"])
+    write_csv_per_group(lines.withColumn("source_file", F.col("src_file")), path,
+                        "source_file", ["src_row", *SALES_SOURCE_COLUMNS], sort_cols=["src_row"])
+
+
+def reload_raw_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the per-file CSV export back with an all-text schema."""
+    from starloom.sources import read_text_csv
+
+    df = read_text_csv(spark, path, ["src_row", *SALES_SOURCE_COLUMNS], with_source=True)
+    folder = F.regexp_extract("_source_path", r"source_file=([^/]+)/[^/]+$", 1)
+    # The file path is URL-encoded once more than the partition folder name.
+    return df.select(F.url_decode(F.url_decode(folder)).alias("src_file"),
+                     F.col("src_row").cast("bigint").alias("src_row"), *SALES_SOURCE_COLUMNS)
+
+
+def sales_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.session import scratch_path
+
+    folder = scratch_path(spark, "sales-csv")
+    export_raw_lines_csv(_raw(spark, data_dir), folder)
+    return reload_raw_lines_csv(spark, folder)

@@ -14,9 +14,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="starloom-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
