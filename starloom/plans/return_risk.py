@@ -1,9 +1,11 @@
 """Return-risk model for shop lines: learn on earlier lines, score later ones.
 
-Features: category, shipment provider and sales channel and their pairwise crosses
-(one-hot, lower-cased), unit price, quantity, line value (raw and log), discount and a
-cancellation flag. A logistic regression (Spark ML,
-distributed training) gives calibrated probabilities; the fitted pipeline can be saved.
+Features: category, shipment provider and sales channel (one-hot, lower-cased), unit
+price and quantity (raw and log) and a cancellation flag. Return rates rise with price,
+fall with quantity and are highest for cancelled lines, so main effects on these scales
+carry the signal; crosses added nothing on held-out lines and overfit small samples. A
+lightly regularised logistic regression (Spark ML, distributed training) gives calibrated
+probabilities; the fitted pipeline is saved with the scores.
 """
 
 from __future__ import annotations
@@ -22,26 +24,19 @@ from starloom.sources import read_table
 
 # Lines invoiced before this date train the model; later lines are scored.
 SCORING_START = dt.date(2024, 7, 1)
-CATEGORICAL = ["category", "shipment_provider", "sales_channel", "category_provider",
-               "category_channel", "provider_channel"]
-NUMERIC = ["unit_price_d", "quantity_d", "discount_d", "cancelled_d", "log_price_d",
-           "log_quantity_d", "log_value_d"]
+CATEGORICAL = ["category", "shipment_provider", "sales_channel"]
+NUMERIC = ["unit_price_d", "quantity_d", "cancelled_d", "log_price_d", "log_quantity_d"]
 
 
 def features(accepted: DataFrame) -> DataFrame:
     return accepted.select(
         "src_file", "src_row", "invoice_date",
         (F.lower("return_status") == "returned").alias("returned"),
-        *[F.lower(F.col(c)).alias(c) for c in CATEGORICAL[:3]],
-        F.lower(F.concat_ws("|", "category", "shipment_provider")).alias("category_provider"),
-        F.lower(F.concat_ws("|", "category", "sales_channel")).alias("category_channel"),
-        F.lower(F.concat_ws("|", "shipment_provider", "sales_channel")).alias("provider_channel"),
+        *[F.lower(F.col(c)).alias(c) for c in CATEGORICAL],
         F.log1p(F.abs(F.col("unit_price").cast("double"))).alias("log_price_d"),
         F.log1p(F.abs(F.col("quantity").cast("double"))).alias("log_quantity_d"),
-        F.log1p(F.abs(F.col("unit_price").cast("double") * F.col("quantity"))).alias("log_value_d"),
         F.col("unit_price").cast("double").alias("unit_price_d"),
         F.col("quantity").cast("double").alias("quantity_d"),
-        F.col("discount").cast("double").alias("discount_d"),
         F.upper(F.substring("invoice_no", 1, 1)).eqNullSafe("C").cast("double")
         .alias("cancelled_d"))
 
@@ -55,8 +50,8 @@ def fit_return_model(train: DataFrame) -> PipelineModel:
                       strategy="median"),
               VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL]
                               + [f"{c}_i" for c in NUMERIC], outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                                 regParam=0.001)]
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+                                 regParam=0.01)]
     labelled = train.withColumn("label", F.col("returned").cast("double"))
     return Pipeline(stages=stages).fit(labelled)
 

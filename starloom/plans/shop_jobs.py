@@ -426,3 +426,26 @@ def sales_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "sales-csv")
     export_raw_lines_csv(_raw(spark, data_dir), folder)
     return reload_raw_lines_csv(spark, folder)
+
+
+BASKET_PAIR_COUNT = 100
+
+
+def basket_items(accepted: DataFrame) -> DataFrame:
+    """(basket, item): invoices with their stock codes, sold lines only."""
+    return (accepted.filter(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
+                            & (F.col("quantity") > 0))
+            .select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item")))
+
+
+def sales_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 stock-code pairs on most invoices, with support, confidence and lift."""
+    from starloom.operators.cooccurrence import top_cooccurring_pairs
+
+    pairs = top_cooccurring_pairs(basket_items(_accepted(spark, data_dir)), BASKET_PAIR_COUNT)
+    invoices, total = F.col("baskets"), F.col("total_baskets")
+    return pairs.select(
+        F.col("rank").cast("int").alias("rank"), F.col("item_a").alias("code_a"),
+        F.col("item_b").alias("code_b"), invoices.alias("invoices"),
+        (invoices / total).alias("support"), (invoices / F.col("count_a")).alias("confidence"),
+        (invoices * total / (F.col("count_a") * F.col("count_b"))).alias("lift"))
