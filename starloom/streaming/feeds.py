@@ -11,16 +11,20 @@ are recognised by their ``src_file`` in a small processed-files table and add no
   earlier-winning line still wins.
 - ``daily_revenue_stream``: each batch adds exact line nets per (invoice_date, country);
   late lines update their day, nothing is dropped for lateness.
+- ``watermarked_revenue_stream``: the same sums behind an event-time watermark; days
+  are closed (appended once, final) as the watermark passes them, and lines arriving
+  behind the watermark are counted apart instead of changing a closed day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions import file_date_from_path
 from starloom.operators.keys import first_wins
 from starloom.plans import finance as fin
 from starloom.plans import sales as sal
@@ -87,3 +91,69 @@ def daily_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.Struct
                     max_files_per_batch)
     return (spark.read.parquet(partials).groupBy("invoice_date", "country")
             .agg(F.sum("lines").alias("lines"), sal.money_sum(F.col("exact_net")).alias("net")))
+
+
+def _watermarks(file_maxima: DataFrame, delay_days: int) -> DataFrame:
+    """Per file date: the watermark in force when its batch starts.
+
+    That is the largest invoice date of all earlier file dates minus the delay, NULL for
+    the first. One row per file date, so this stays small however many lines arrive.
+    """
+    per_date = file_maxima.groupBy("file_date").agg(F.max("max_invoice_date").alias("m"))
+    earlier = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
+    return per_date.select("file_date", F.date_sub(F.max("m").over(earlier), delay_days)
+                           .alias("watermark"))
+
+
+def watermarked_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
+                               work_dir: str, delay_days: int = 30,
+                               max_files_per_batch: int = 50) -> DataFrame:
+    """Daily net per (invoice_date, country) behind a watermark of ``delay_days``.
+
+    Files are taken in arrival order, each file date a logical batch. A line is late when
+    its invoice date is before the watermark in force when its file date starts: the
+    largest invoice date of earlier file dates minus the delay. Late lines are left out
+    of lines and net and counted in late_lines. After each micro-batch the days the new
+    watermark has passed are appended to ``<work_dir>/closed`` as final. Returns the
+    result over everything processed: invoice_date, country, lines, net, late_lines.
+    """
+    state, partials, closed = (f"{work_dir}/file_maxima", f"{work_dir}/partials",
+                               f"{work_dir}/closed")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = _new_deliveries(spark, batch, work_dir, batch_id)
+        accepted = (sal.accepted_lines(sal.clean_sales_lines(fresh))
+                    .withColumn("file_date", file_date_from_path("src_file")))
+        maxima = accepted.groupBy("file_date").agg(
+            F.max("invoice_date").alias("max_invoice_date"))
+        maxima.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        everything = spark.read.parquet(state).filter(F.col("batch") <= batch_id)
+        marks = _watermarks(everything, delay_days)
+        late = F.coalesce(F.col("invoice_date") < F.col("watermark"), F.lit(False))
+        (accepted.join(F.broadcast(marks), "file_date", "left")
+         .groupBy("invoice_date", "country")
+         .agg(F.count_if(~late).alias("lines"),
+              F.sum(F.when(~late, sal.line_net())).alias("exact_net"),
+              F.count_if(late).alias("late_lines"))
+         .write.mode("overwrite").parquet(f"{partials}/batch={batch_id}"))
+        before = everything.filter(F.col("batch") < batch_id).agg(F.max("max_invoice_date"))
+        after = everything.agg(F.max("max_invoice_date"))
+        old_mark = before.first()[0]
+        new_mark = after.first()[0]
+        if new_mark is None:
+            return
+        passed = F.col("invoice_date") < F.date_sub(F.lit(new_mark), delay_days)
+        if old_mark is not None:
+            passed = passed & (F.col("invoice_date") >= F.date_sub(F.lit(old_mark), delay_days))
+        (_revenue(spark.read.parquet(partials).filter(F.col("batch") <= batch_id))
+         .filter(passed).write.mode("overwrite").parquet(f"{closed}/batch={batch_id}"))
+
+    run_file_stream(spark, landing_dir, schema, f"{work_dir}/checkpoint", process,
+                    max_files_per_batch)
+    return _revenue(spark.read.parquet(partials))
+
+
+def _revenue(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("invoice_date", "country").agg(
+        F.sum("lines").alias("lines"), sal.money_sum(F.col("exact_net")).alias("net"),
+        F.sum("late_lines").alias("late_lines"))
