@@ -11,6 +11,8 @@ are recognised by their ``src_file`` in a small processed-files table and add no
   earlier-winning line still wins.
 - ``daily_revenue_stream``: each batch adds exact line nets per (invoice_date, country);
   late lines update their day, nothing is dropped for lateness.
+- ``sales_fact_stream``: each batch is one shop star load run; member keys are stable
+  across batches and every line is loaded, late or not.
 - ``watermarked_revenue_stream``: the same sums behind an event-time watermark; days
   are closed (appended once, final) as the watermark passes them, and lines arriving
   behind the watermark are counted apart instead of changing a closed day.
@@ -157,3 +159,25 @@ def _revenue(partials: DataFrame) -> DataFrame:
     return partials.groupBy("invoice_date", "country").agg(
         F.sum("lines").alias("lines"), sal.money_sum(F.col("exact_net")).alias("net"),
         F.sum("late_lines").alias("late_lines"))
+
+
+def sales_fact_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
+                      product_members: DataFrame, customer_members: DataFrame,
+                      target: str, work_dir: str, max_files_per_batch: int = 50) -> DataFrame:
+    """Stream shop files into the star at ``target``; returns the fact over all batches.
+
+    Each micro-batch is one load run (run = batch id + 1): members of its accepted lines
+    are added to the dimensions with keys above all earlier ones, so a member's key never
+    changes, its fact rows go to the run's own partition and skipped or rejected lines to
+    the run's quarantine partition. A replayed batch overwrites only its own run.
+    """
+    from starloom.plans import warehouse as wh
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = _new_deliveries(spark, batch, work_dir, batch_id)
+        wh.run_sales_load(spark, fresh.select(*schema.fieldNames()), product_members,
+                          customer_members, target, run=batch_id + 1)
+
+    run_file_stream(spark, landing_dir, schema, f"{work_dir}/checkpoint", process,
+                    max_files_per_batch)
+    return spark.read.parquet(f"{target}/fact_sales").select(*sal.FACT_COLUMNS)
