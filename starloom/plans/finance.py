@@ -88,9 +88,14 @@ class FinanceTrees:
 
 def expand_finance_trees(gl_accounts: DataFrame, cost_centers: DataFrame,
                          profit_centers: DataFrame) -> FinanceTrees:
-    return FinanceTrees(expand_tree(gl_accounts, GL_TREE),
-                        expand_tree(cost_centers, COST_TREE),
-                        expand_tree(profit_centers, PROFIT_TREE))
+    """Expand the three trees; their level-by-level jobs are small, so run them side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        gl = pool.submit(expand_tree, gl_accounts, GL_TREE)
+        cost = pool.submit(expand_tree, cost_centers, COST_TREE)
+        profit = pool.submit(expand_tree, profit_centers, PROFIT_TREE)
+        return FinanceTrees(gl.result(), cost.result(), profit.result())
 
 
 def _bounded(df: DataFrame, rows: int) -> DataFrame:

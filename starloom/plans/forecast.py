@@ -9,9 +9,9 @@ lines are reduced to one row per (category, day) before anything else.
 
 The data ends on the last day with on-time lines (invoice date equal to the file date in
 ``src_file``): files after it carry only late lines, which would look like a collapse in
-demand. Invoice dates after the end (misread dates) are left out. The same model fitted on the data up to ``HORIZON_DAYS`` before the
-end and scored on the held-out days gives each category's weighted absolute percentage
-error, reported next to its forecast.
+demand. Invoice dates after the end (misread dates) are left out. The same model fitted
+on the data up to ``HORIZON_DAYS`` before the end and scored on the held-out days gives
+each category's weighted absolute percentage error, reported next to its forecast.
 """
 
 from __future__ import annotations
