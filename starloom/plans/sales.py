@@ -202,7 +202,7 @@ def build_sales_star(raw: DataFrame, product_members: DataFrame,
 
 
 def load_counters(clean: DataFrame) -> DataFrame:
-    """One row of run counters; ``inserted_reported`` adds failed rows as the old loader did."""
+    """One row of run counters; ``inserted_reported`` is accepted plus rejected lines."""
     counts = clean.agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(F.col("status") == "accepted").alias("accepted"),
