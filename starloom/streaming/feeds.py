@@ -45,15 +45,24 @@ def run_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     query.awaitTermination()
 
 
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds at least one ``batch=<id>`` folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(
+        st.getPath().getName().startswith("batch=") for st in fs.listStatus(folder))
+
+
 def _new_deliveries(spark: SparkSession, batch: DataFrame, work_dir: str,
                     batch_id: int) -> DataFrame:
     """Rows of files not seen in earlier batches; records this batch's files."""
     files_path = f"{work_dir}/processed_files"
     batch_files = batch.select("src_file").distinct()
-    try:
+    if _has_batches(spark, files_path):
         seen = spark.read.parquet(files_path).filter(F.col("batch") < batch_id)
         fresh = batch.join(seen.select("src_file").distinct(), "src_file", "left_anti")
-    except Exception:  # no file recorded yet
+    else:
         fresh = batch
     batch_files.write.mode("overwrite").parquet(f"{files_path}/batch={batch_id}")
     return fresh
