@@ -448,4 +448,5 @@ def sales_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rank").cast("int").alias("rank"), F.col("item_a").alias("code_a"),
         F.col("item_b").alias("code_b"), invoices.alias("invoices"),
         (invoices / total).alias("support"), (invoices / F.col("count_a")).alias("confidence"),
-        (invoices * total / (F.col("count_a") * F.col("count_b"))).alias("lift"))
+        (invoices.cast("double") * total / (F.col("count_a").cast("double") * F.col("count_b")))
+        .alias("lift"))
