@@ -34,11 +34,21 @@ _PAIR_SCHEMA = T.StructType([T.StructField("pair_id", T.LongType()),
                              T.StructField("baskets", T.LongType())])
 
 
+# Partial counts held by one task are merged once they pass this many entries, so a task's
+# memory follows the distinct pairs it has seen, not the number of batches.
+COMPACT_ENTRIES = 4_000_000
+
+
+def _merge(ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    u, inverse = np.unique(np.concatenate(ids), return_inverse=True)
+    return u, np.bincount(inverse, weights=np.concatenate(counts)).astype(np.int64)
+
+
 def _count_pairs(n_items: int):
     """Partition function: pair counts of whole baskets given as sorted item indexes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, counts = [], []
+        ids, counts, held = [], [], 0
         for pdf in batches:
             baskets = [np.asarray(b, dtype=np.int64) for b in pdf["items"]]
             by_size: dict[int, list[np.ndarray]] = {}
@@ -52,10 +62,13 @@ def _count_pairs(n_items: int):
                 u, c = np.unique(pair, return_counts=True)
                 ids.append(u)
                 counts.append(c)
+                held += len(u)
+            if held > COMPACT_ENTRIES:
+                u, c = _merge(ids, counts)
+                ids, counts, held = [u], [c], len(u)
         if not ids:
             return
-        u, inverse = np.unique(np.concatenate(ids), return_inverse=True)
-        total = np.bincount(inverse, weights=np.concatenate(counts)).astype(np.int64)
+        u, total = _merge(ids, counts)
         yield pd.DataFrame({"pair_id": u, "baskets": total})
 
     return run
