@@ -134,7 +134,7 @@ def watermarked_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_deliveries(spark, batch, work_dir, batch_id)
         accepted = (sal.accepted_lines(sal.clean_sales_lines(fresh))
-                    .withColumn("file_date", file_date_from_path("src_file")))
+                    .withColumn("file_date", file_date_from_path("src_file")).persist())
         maxima = accepted.groupBy("file_date").agg(
             F.max("invoice_date").alias("max_invoice_date"))
         maxima.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
@@ -147,6 +147,7 @@ def watermarked_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.
               F.sum(F.when(~late, sal.line_net())).alias("exact_net"),
               F.count_if(late).alias("late_lines"))
          .write.mode("overwrite").parquet(f"{partials}/batch={batch_id}"))
+        accepted.unpersist()
         before = everything.filter(F.col("batch") < batch_id).agg(F.max("max_invoice_date"))
         after = everything.agg(F.max("max_invoice_date"))
         old_mark = before.first()[0]
