@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from starloom.llm.samples import balanced_sample
 from starloom.llm.text_batches import text_slices
 from starloom.sources import read_table
 
@@ -112,32 +113,14 @@ def train_network(texts: list[str], labels: list[str], epochs: int = 12, batch:
     return net
 
 
-def sample_windows(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Windows from at most ``sample_rows`` rows (doc_id, text, lang), every language alike.
-
-    Rows are picked by a hash of ``doc_id``, at a rate that evens out the languages; the
-    windows lie evenly over the text.
-    """
-    rows = labelled.filter("lang IS NOT NULL AND length(trim(text)) > 0")
-    sizes = rows.groupBy("lang").count()
-    share = F.lit(sample_rows).cast("double") / F.greatest(F.lit(1), F.count("*").over(Window.partitionBy()))
-    rates = sizes.select("lang", (share / F.col("count")).alias("rate"))
-    draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003)
-    drawn = (rows.join(rates, "lang").filter(draw < F.col("rate"))
-             .withColumn("draw", draw / F.col("rate")))
-    step = F.length("text") / F.lit(WINDOWS_PER_ROW)
-    places = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_ROW - 1)),
-                         lambda i: F.substring("text", (i * step).cast("int") + 1, F.lit(WINDOW)))
-    return (drawn.select("draw", "lang", F.array_distinct(places).alias("windows"))
-            .orderBy("draw", "lang", "windows").limit(sample_rows)
-            .select("lang", F.explode("windows").alias("window")))
-
-
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteConvNet:
-    sample = sample_windows(labelled, sample_rows).toPandas()
-    if sample.empty:
+    """Train on a bounded sample of ``labelled`` rows (doc_id, text, lang)."""
+    sample = balanced_sample(labelled, "lang", labelled, sample_rows, WINDOWS_PER_ROW, WINDOW)
+    windows = sample.select("lang", F.explode("passages").alias("window")).toPandas()
+    windows = windows[windows["window"].str.strip() != ""].sort_values(["lang", "window"])
+    if windows.empty:
         raise ValueError("no labelled text to learn languages from")
-    return train_network(sample["window"].tolist(), sample["lang"].tolist())
+    return train_network(windows["window"].tolist(), windows["lang"].tolist())
 
 
 def predict_language(text: Column | str, net: ByteConvNet) -> Column:
