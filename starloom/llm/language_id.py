@@ -7,7 +7,8 @@ It is trained in NumPy on the driver from a bounded, hashed sample of labelled r
 scoring covers every window of every text.
 
 Null texts and texts without a letter are ``und`` with score 0. A language that the
-training rows lack is never predicted.
+training rows lack is never predicted; without any labelled text all is ``und``, and only
+texts without a letter have score 0.
 """
 
 from __future__ import annotations
@@ -119,7 +120,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> B
     windows = sample.select("lang", F.explode("passages").alias("window")).toPandas()
     windows = windows[windows["window"].str.strip() != ""].sort_values(["lang", "window"])
     if windows.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return train_network([""], [UNDETERMINED], epochs=0)
     return train_network(windows["window"].tolist(), windows["lang"].tolist())
 
 

@@ -8,7 +8,7 @@ into a probability by a logistic curve, calibrated on training rows that did not
 the dictionaries.
 
 Null and empty texts have one empty window without gain and get the score of that. The
-dictionaries come from a bounded, hashed sample of labelled rows; scoring covers every
+Without a toxic training row every score is 0. The dictionaries come from a bounded, hashed sample of labelled rows; scoring covers every
 byte of every text.
 """
 
@@ -134,8 +134,8 @@ def fit_toxicity_model(labels: DataFrame, documents: DataFrame,
     sample = (balanced_sample(labels, "toxic", documents, sample_rows, PASSAGES, PASSAGE_CHARS)
               .select("toxic", "weight", F.array_join("passages", "\n").alias("text"))
               .withColumn("mix", F.xxhash64("text")).toPandas())
-    if sample["toxic"].nunique() < 2:
-        raise ValueError("toxic and ordinary rows are both needed")
+    if not (sample["toxic"] == 1).any():
+        return ToxicityModel(b" ", b" ", np.array([0.0] * 7 + [-30.0]))
     sample = sample.sort_values("mix")
     return train_toxicity(sample["text"].tolist(), sample["toxic"].tolist(), sample["weight"].tolist())
 
