@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from starloom.llm.text_batches import limit_batches
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the rank files split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,6 +101,7 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
 def format_conversations(turns: DataFrame, ranks: bytes) -> DataFrame:
     """One row per ``conv_id`` with ``token_ids`` and ``loss_mask``, from rows
     (conv_id, turn, role, text)."""
+    limit_batches()
 
     @arrow_udf("struct<token_ids:array<int>,loss_mask:array<boolean>>")
     def assemble(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

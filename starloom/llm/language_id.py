@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starloom.llm.samples import balanced_sample
-from starloom.llm.text_batches import text_slices
+from starloom.llm.text_batches import limit_batches, text_slices
 from starloom.sources import read_table
 
 WINDOW = 256
@@ -128,6 +128,7 @@ def predict_language(text: Column | str, net: ByteConvNet) -> Column:
     """Struct column ``lang_pred``, ``score``: the language likeliest over all windows."""
     text = F.col(text) if isinstance(text, str) else text
     languages = np.array(net.languages)
+    limit_batches()
 
     @arrow_udf("struct<lang_pred:string,score:double>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

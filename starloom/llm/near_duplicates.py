@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starloom.llm.components import connected_components, local_components, pair_blocks, small_side
-from starloom.llm.text_batches import text_slices
+from starloom.llm.text_batches import limit_batches, text_slices
 from starloom.session import materialize
 from starloom.sources import read_table
 
@@ -36,7 +36,9 @@ COORDINATES = 64
 MATCHES = 36
 PREFIX = COORDINATES - MATCHES + 1
 POSTING_BLOCK = 512
+# Shingles in a block of a cluster; a row counts as ROW_WEIGHT more, which bounds the rows too.
 SET_BLOCK = 100_000
+ROW_WEIGHT = 200
 BUCKET_ROWS = 4000
 _ODD = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _PLACES = np.random.default_rng(6).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -72,16 +74,20 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def sketch(text: Column | str, words: int) -> Column:
     """Struct: set size, hash of the set, posted coordinates, and one byte per coordinate."""
+    limit_batches()
     kind = "struct<n_shingles:bigint,set_key:bigint,posted:array<int>,bytes:binary>"
 
     @arrow_udf(kind)
     def sketches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            sets = [s for part in text_slices(column) for s in shingle_sets(part.to_pylist(), words)]
-            signs = [signature(s) if len(s) else None for s in sets]
-            keys = np.array([mix(s * _PLACES[1]).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64)
+            sizes, keys, signs = [], [], []
+            for part in text_slices(column):
+                for own in shingle_sets(part.to_pylist(), words):
+                    sizes.append(len(own))
+                    keys.append(mix(own * _PLACES[1]).sum(dtype=np.uint64))
+                    signs.append(signature(own) if len(own) else None)
             yield pa.StructArray.from_arrays(
-                [pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64), pa.int64()),
+                [pa.array(sizes, pa.int64()), pa.array(np.array(keys, np.uint64).view(np.int64), pa.int64()),
                  pa.array([None if s is None else s[:PREFIX].view(np.int32) for s in signs], pa.list_(pa.int32())),
                  pa.array([None if s is None else (s & 255).astype(np.uint8).tobytes() for s in signs], pa.binary())],
                 ["n_shingles", "set_key", "posted", "bytes"])
@@ -91,6 +97,7 @@ def sketch(text: Column | str, words: int) -> Column:
 
 def shingle_bytes(text: Column | str, words: int) -> Column:
     """A text's sorted shingle hashes as binary."""
+    limit_batches()
 
     @arrow_udf("binary")
     def sets(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -168,7 +175,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(small_side(clusters), "node")
     sets = materialize(texts.select("node", "component", shingle_bytes("text", words).alias("shingles")))
-    blocks = pair_blocks(sets, "component", "node", F.length("shingles") / 8, SET_BLOCK)
+    blocks = pair_blocks(sets, "component", "node", F.length("shingles") / 8 + ROW_WEIGHT, SET_BLOCK)
     links = (blocks.groupBy("component", "left", "right")
              .applyInArrow(lambda table: compare_sets(table, percent), "a bigint, b bigint"))
     # Rows that share an id but not a text are one document all the same.

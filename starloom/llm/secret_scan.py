@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starloom.llm.samples import balanced_sample
-from starloom.llm.text_batches import text_slices
+from starloom.llm.text_batches import limit_batches, text_slices
 from starloom.sources import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -267,6 +267,7 @@ def find_spans(texts: list[str], tagger: SecretTagger) -> list[list[tuple[int, i
 
 def scan_secrets(text: Column | str, tagger: SecretTagger) -> Column:
     """Array column of (kind, start, end): all secrets of a text in order of their start."""
+    limit_batches()
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     @arrow_udf("array<struct<kind:string,start:int,end:int>>")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starloom.llm.text_batches import text_slices
+from starloom.llm.text_batches import limit_batches, text_slices
 from starloom.sources import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -107,6 +107,7 @@ def encode_batch(texts: list[str | None], table: ChunkTable, end_id: int | None)
 def encode(text: Column | str, model: bytes, add_end: bool = True) -> Column:
     """Column of piece ids (array<int>) of a text column."""
     check_chunkable(model)
+    limit_batches()
 
     @arrow_udf("array<int>")
     def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

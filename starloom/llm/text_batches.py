@@ -7,8 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
+
+def limit_batches() -> None:
+    """Let Spark hand texts to Python in batches of about ``BATCH_BYTES``.
+
+    Sets the active session's batch size, as the usual one is meant for short values.
+    """
+    SparkSession.active().conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

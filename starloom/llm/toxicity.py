@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starloom.llm.samples import balanced_sample
-from starloom.llm.text_batches import text_slices
+from starloom.llm.text_batches import limit_batches, text_slices
 from starloom.sources import read_table
 
 WINDOW = 128
@@ -142,6 +142,7 @@ def fit_toxicity_model(labels: DataFrame, documents: DataFrame,
 
 def score_toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """Probability (double, 0 to 1) that a text is toxic."""
+    limit_batches()
 
     @arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
