@@ -28,12 +28,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
+        # There are no more minima than links, whose number is known by now.
+        side = F.broadcast if state[0] <= BROADCAST_ROWS else (lambda minima: minima)
+        stars = stars.coalesce(state[0] // BROADCAST_ROWS + 1)
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        larger = (both.join(lowest, "a").filter("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        larger = (both.join(side(lowest), "a").filter("b > a")
+                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = larger.join(side(lowest), "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = materialize(smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct())
 
 
