@@ -24,9 +24,6 @@ from starloom.session import materialize
 
 _POSITION_BITS = 33
 
-# Up to this many rows, numbering runs in one ordered window task.
-SMALL_NUMBERING_LIMIT = 200_000
-
 
 def first_wins(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """One row per ``keys``: the first by ``order`` (which must make rows distinct)."""
@@ -65,12 +62,6 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str,
     """
     spark = df.sparkSession
     members = materialize(df)
-    rows = members.count()
-    if rows <= SMALL_NUMBERING_LIMIT:
-        # Proven small: one ordered window is cheaper than the two-pass numbering.
-        w = Window.orderBy(*order_cols)
-        return members.withColumn(
-            key_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (members.repartitionByRange(n, *order_cols)
                .sortWithinPartitions(*order_cols)

@@ -248,8 +248,8 @@ def cost_center_spend_by_division(spark: SparkSession, data_dir: str) -> DataFra
         F.count(F.lit(1)).alias("lines"))
     division = Window.partitionBy("month", "level1_name")
     total = F.sum("amount").over(division)
-    return per.withColumn("share", F.when(total != 0, F.col("amount") / total)
-                          .cast("double"))
+    return per.withColumn("share", F.when(
+        total != 0, F.col("amount").cast("double") / total.cast("double")))
 
 
 def profit_center_pnl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -302,16 +302,16 @@ def sales_warehouse_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _accepted(spark, data_dir)
     per = lines.groupBy("country", "customer_id").agg(
-        F.sum(s.line_net()).alias("exact_net"),
+        F.coalesce(F.sum(s.line_net()), F.lit(0)).alias("exact_net"),
         F.count_distinct("invoice_no").alias("invoices"))
-    per = per.withColumn("net", F.round(F.coalesce(F.col("exact_net"), F.lit(0)), 2)
+    per = per.withColumn("net", F.round("exact_net", 2)
                          .cast("decimal(38,2)"))
-    country_total = F.sum("net").over(Window.partitionBy("country"))
-    per = per.withColumn("country_net", country_total)
+    totals = per.groupBy(F.col("country").alias("_country")).agg(F.sum("exact_net").alias("country_net"))
     top = _top_per_group(per, ["country"], [F.desc("net"), F.asc("customer_id")], 5)
-    return top.select("country", "rank", "customer_id", "net", "invoices",
-                      F.when(F.col("country_net") != 0, F.col("net") / F.col("country_net"))
-                      .cast("double").alias("share"))
+    share = F.col("exact_net").cast("double") / F.col("country_net").cast("double")
+    return (top.join(totals, F.col("country").eqNullSafe(F.col("_country")))
+            .select("country", "rank", "customer_id", "net", "invoices",
+                    F.when(F.col("country_net") != 0, share).alias("share")))
 
 
 def sales_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

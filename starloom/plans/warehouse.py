@@ -29,19 +29,24 @@ FINANCE_DIMS = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def committed_runs(spark: SparkSession, path: str) -> list[str]:
+    """Folders of finished runs; a run that was stopped while writing has no success mark."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(
-        s.getPath().getName().startswith("run=") for s in fs.listStatus(hpath))
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    runs = [status.getPath() for status in fs.listStatus(folder)
+            if status.getPath().getName().startswith("run=")]
+    return [run.toString() for run in runs if fs.exists(jvm.org.apache.hadoop.fs.Path(run, "_SUCCESS"))]
 
 
 def read_runs(spark: SparkSession, path: str, exclude_run: int | None = None) -> DataFrame | None:
-    """All runs of a table folder (optionally without one run), or None when empty."""
-    if not _exists(spark, path):
+    """All finished runs of a table folder (optionally without one run), or None when empty."""
+    runs = committed_runs(spark, path)
+    if not runs:
         return None
-    df = spark.read.parquet(path)
+    df = spark.read.option("basePath", path).parquet(*runs)
     return df if exclude_run is None else df.filter(F.col("run") != exclude_run)
 
 
@@ -55,11 +60,12 @@ def upsert_dimension(spark: SparkSession, path: str, members: DataFrame,
     """Add new members of ``members`` to the dimension at ``path`` as run ``run``.
 
     ``seed`` (key column + natural key + attributes) is written as run 0 when the table
-    is empty, so given members keep their keys. Returns the whole dimension after the run.
+    is empty, so given members keep their keys. Members that an earlier attempt of the same
+    run wrote keep theirs too. Returns the whole dimension after the run.
     """
     if seed is not None and read_runs(spark, path) is None:
         write_run(seed, path, 0)
-    existing = read_runs(spark, path, exclude_run=run)
+    existing = read_runs(spark, path)
     attrs = [c for c in members.columns if c not in natural_key and c != key_col]
     if existing is None:
         fresh_base = 0
@@ -70,8 +76,12 @@ def upsert_dimension(spark: SparkSession, path: str, members: DataFrame,
         new = members.join(existing, cond, "left_anti")
     new = materialize(new.select(*natural_key, *attrs))
     keyed = assign_dense_keys(new, natural_key, key_col, start=fresh_base + 1)
-    write_run(keyed.select(key_col, *natural_key, *attrs), path, run)
-    return spark.read.parquet(path)
+    rows = keyed.select(key_col, *natural_key, *attrs)
+    if existing is not None:
+        repeated = existing.filter(F.col("run") == run).select(*rows.columns)
+        rows = materialize(rows.unionByName(repeated))  # read before the run is overwritten
+    write_run(rows, path, run)
+    return read_runs(spark, path)
 
 
 def _key_lookup(fact: DataFrame, dim: DataFrame, natural_key: list[str],

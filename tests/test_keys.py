@@ -1,5 +1,4 @@
 
-from starloom.operators import keys
 from starloom.operators.keys import assign_dense_keys, first_wins, upsert_members
 from starloom.operators.sequences import change_versions
 
@@ -11,14 +10,13 @@ def test_first_wins_keeps_smallest_order(spark):
     assert got == {"a": 40, "b": 30}
 
 
-def test_dense_keys_both_paths_agree(spark, monkeypatch):
+def test_dense_keys_do_not_depend_on_partitions(spark):
     rows = [(f"s{i % 37}", None if i % 5 == 0 else f"d{i}") for i in range(500)]
     df = spark.createDataFrame(rows, "sc string, d string").distinct()
     expected = sorted(df.collect(), key=lambda r: (r["sc"], r["d"] is not None, r["d"] or ""))
-    small = assign_dense_keys(df, ["sc", "d"], "k").orderBy("k").collect()
-    monkeypatch.setattr(keys, "SMALL_NUMBERING_LIMIT", 0)
-    large = assign_dense_keys(df, ["sc", "d"], "k", start=1, partitions=7).orderBy("k").collect()
-    for got in (small, large):
+    few = assign_dense_keys(df, ["sc", "d"], "k").orderBy("k").collect()
+    many = assign_dense_keys(df, ["sc", "d"], "k", start=1, partitions=7).orderBy("k").collect()
+    for got in (few, many):
         assert [r["k"] for r in got] == list(range(1, len(expected) + 1))
         assert [(r["sc"], r["d"]) for r in got] == [(r["sc"], r["d"]) for r in expected]
 
