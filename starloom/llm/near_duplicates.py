@@ -176,7 +176,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(small_side(clusters), "node")
     sets = materialize(texts.select("node", "component", shingle_bytes("text", words).alias("shingles")))
     blocks = pair_blocks(sets, "component", "node", F.length("shingles") / 8 + ROW_WEIGHT, SET_BLOCK)
-    links = (blocks.groupBy("component", "left", "right")
+    # One hashed key, as rows that already lie together by component would stay in one task.
+    links = (blocks.withColumn("blocks", F.xxhash64("component", "left", "right")).groupBy("blocks")
              .applyInArrow(lambda table: compare_sets(table, percent), "a bigint, b bigint"))
     # Rows that share an id but not a text are one document all the same.
     same = known.groupBy("doc_id").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).filter("a <> b")
