@@ -279,9 +279,9 @@ class FinanceModel:
     fact: DataFrame
 
 
-def build_finance_model(raw: DataFrame, gl_accounts: DataFrame, cost_centers: DataFrame,
+def build_finance_model(staged: DataFrame, gl_accounts: DataFrame, cost_centers: DataFrame,
                         profit_centers: DataFrame) -> FinanceModel:
-    staged = stage_transactions(raw)
+    """Derive the star from staging rows, which should be a written table: each part reads them."""
     trees = expand_finance_trees(gl_accounts, cost_centers, profit_centers)
     dims = build_dims(trees, staged)
     classified = classify_lines(staged, dims)

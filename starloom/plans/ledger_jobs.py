@@ -18,8 +18,9 @@ from starloom.operators.hierarchy import (
     hierarchy_paths,
     unreachable_nodes,
 )
-from starloom.operators.keys import min_tuple, unpack_tuple
+from starloom.operators.keys import assign_dense_keys, min_tuple, unpack_tuple
 from starloom.plans import finance as fin
+from starloom.session import written
 from starloom.sources import read_table
 
 # Declared value rules of the ledger staging table.
@@ -40,7 +41,8 @@ def _trees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def model(spark: SparkSession, data_dir: str) -> fin.FinanceModel:
-    return fin.build_finance_model(_raw(spark, data_dir), *_trees(spark, data_dir))
+    staged = written(fin.stage_transactions(_raw(spark, data_dir)), "ledger-staging")
+    return fin.build_finance_model(staged, *_trees(spark, data_dir))
 
 
 def finance_staging_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,26 +304,29 @@ def finance_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finance_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines beyond three inter-quartile ranges of their account's amounts (n >= 20).
+    """Valid ledger lines with an amount far outside the usual range of their account."""
+    staged = fin.stage_transactions(_raw(spark, data_dir)).filter(F.col("problem").isNull())
+    return amount_outliers(staged.select("src_file", "src_row", "gl_account", "amount"))
 
-    Quartiles are exact order statistics (rank ceil(q*n)), found with one ranked window
-    per account; accounts are reference data, so their groups stay modest.
+
+def amount_outliers(lines: DataFrame, least_lines: int = 20) -> DataFrame:
+    """Lines beyond three inter-quartile ranges of their account's amounts.
+
+    ``lines`` has one row per (src_file, src_row). Accounts with fewer than ``least_lines``
+    lines are left out. Quartiles are exact order statistics (rank ceil(q*n)). All lines are
+    numbered in one distributed sort, where an account is a run of consecutive numbers, so
+    no task needs all lines of an account.
     """
-    lines = fin.stage_transactions(_raw(spark, data_dir)).filter(F.col("problem").isNull())
-    per_account = Window.partitionBy("gl_account")
-    ranked = lines.select(
-        "src_file", "src_row", "gl_account", "amount",
-        F.row_number().over(per_account.orderBy("amount", "src_file", "src_row")).alias("rk"),
-        F.count(F.lit(1)).over(per_account).alias("n"))
-    quart = ranked.groupBy("gl_account").agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("rk") == F.ceil(F.col("n") * 0.25), F.col("amount"))).alias("q1"),
-        F.max(F.when(F.col("rk") == F.ceil(F.col("n") * 0.75), F.col("amount"))).alias("q3"))
-    joined = lines.join(quart.filter(F.col("n") >= 20), "gl_account")
+    placed = assign_dense_keys(lines, ["gl_account", "amount", "src_file", "src_row"], "place")
+    accounts = (placed.groupBy("gl_account").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+                .filter(F.col("n") >= least_lines))
+    at = lambda q: F.max(F.when(F.col("place") == F.col("first") + F.ceil(F.col("n") * q) - 1, F.col("amount")))
+    quartiles = (placed.join(accounts, "gl_account").groupBy("gl_account")
+                 .agg(at(0.25).alias("q1"), at(0.75).alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     side = (F.when(F.col("amount") < F.col("q1") - 3 * iqr, "low")
             .when(F.col("amount") > F.col("q3") + 3 * iqr, "high"))
-    return (joined.withColumn("side", side).filter(F.col("side").isNotNull())
+    return (placed.join(quartiles, "gl_account").withColumn("side", side).filter(F.col("side").isNotNull())
             .select("src_file", "src_row", "gl_account", "amount", "q1", "q3", "side"))
 
 

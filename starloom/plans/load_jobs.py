@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions import file_date_from_path
 from starloom.plans import sales as sal
 from starloom.plans import warehouse as wh
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources import read_table
 
 # Last feed date of the first run in the two-run loads.
@@ -83,7 +83,10 @@ def sales_daily_file_run(spark: SparkSession, data_dir: str,
 
 
 def star_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows whose dimension key finds no member, per star and dimension."""
+    """Fact rows whose dimension key finds no member, per star and dimension.
+
+    Fails when there is any.
+    """
     raw, products, customers = _sales_inputs(spark, data_dir)
     sales_target = scratch_path(spark, "sales-star")
     wh.run_sales_load(spark, raw, products, customers, sales_target)
@@ -110,7 +113,9 @@ def star_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(star).alias("star"), F.lit(dim).alias("dimension"), "fact_rows", "members",
             "orphans")
         out = part if out is None else out.unionByName(part)
-    return out
+    report = materialize(out)
+    assert_no_orphans(report)
+    return report
 
 
 def assert_no_orphans(report: DataFrame) -> None:

@@ -105,9 +105,9 @@ def run_finance_load(spark: SparkSession, raw: DataFrame, gl_accounts: DataFrame
     first written member of a code wins); fact rows are inserted for grains not yet
     loaded by another run, keyed by the dimensions' surrogate keys.
     """
-    m = fin.build_finance_model(raw, gl_accounts, cost_centers, profit_centers)
-    staged = materialize(m.staged)
-    staged.write.mode("overwrite").parquet(f"{target}/stg_transaction")
+    fin.stage_transactions(raw).write.mode("overwrite").parquet(f"{target}/stg_transaction")
+    staged = spark.read.parquet(f"{target}/stg_transaction")
+    m = fin.build_finance_model(staged, gl_accounts, cost_centers, profit_centers)
     gl_accounts.write.mode("overwrite").parquet(f"{target}/stg_gl_account")
     cost_centers.write.mode("overwrite").parquet(f"{target}/stg_cost_center")
     profit_centers.write.mode("overwrite").parquet(f"{target}/stg_profit_center")
