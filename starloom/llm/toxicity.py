@@ -7,9 +7,9 @@ repeats toxic wording. The byte gains of all windows of a text are summarised an
 into a probability by a logistic curve, calibrated on training rows that did not shape
 the dictionaries.
 
-Null and empty texts have one empty window without gain and get the score of that. The
-Without a toxic training row every score is 0. The dictionaries come from a bounded, hashed sample of labelled rows; scoring covers every
-byte of every text.
+Null and empty texts have one empty window without gain and get the score of that.
+Without a toxic training row every score is 0. The dictionaries come from a bounded, hashed
+sample of labelled rows; scoring covers every byte of every text.
 """
 
 from __future__ import annotations
