@@ -220,12 +220,9 @@ def _fact_with_dims(m: fin.FinanceModel) -> DataFrame:
 def finance_rollup_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly signed totals rolled up GL levels 3 -> 1, each also over all regions."""
     facts = _fact_with_dims(model(spark, data_dir))
-    levels = ["level1_name", "level2_name", "level3_name"]
-    rolled = facts.groupBy("month", *levels, "region").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
     # GROUPING SETS: (l1,l2,l3), (l1,l2), (l1), () each with and without region.
     facts.createOrReplaceTempView("_ledger_rollup_input")
-    grouped = spark.sql("""
+    return spark.sql("""
         SELECT month, level1_name, level2_name, level3_name, region,
                CAST(grouping(level3_name) + grouping(level2_name) + grouping(level1_name)
                     + 4 * grouping(region) AS INT) AS grouping_level,
@@ -238,8 +235,6 @@ def finance_rollup_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
             (level1_name, level2_name, level3_name), (level1_name, level2_name),
             (level1_name), ())
     """)
-    del rolled
-    return grouped
 
 
 def cost_center_spend_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
