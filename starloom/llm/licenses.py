@@ -1,7 +1,9 @@
 r"""Licence recognition from sentences, in DataFrame functions only.
 
-A text is cut into sentences, at line ends as well as at full stops of the text with its
-lines joined, so that wrapped licence texts and single notices are both seen. Sentences are
+A text is cut into sentences, at line ends as well as at full stops of each paragraph with
+its lines joined, so that wrapped licence texts and single notices are both seen. Lines
+without a letter or digit part paragraphs, and so does the end of a copyright line; marks
+that begin a line, as in comments of source code, don't count. Sentences are
 reduced to lower-case words and looked up among known licence sentences; the identifiers
 found, in order of place, are matched against rules. A rule names the sentences that a
 licence has, in order; other known sentences may stand between them.
@@ -60,7 +62,10 @@ RULES = [
 # A rule is dropped where the named licence fits as well.
 COVERED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 MARKER = r"(?i)licen[sc]e|permission|redistribut|public domain|free software"
-SENTENCE_END = r"(?<=[.!?:;])\s+(?=[A-Z0-9\"(*])|\n\s*\n"
+COPYRIGHT_LINE = r"(?im)^([^a-z0-9\n]*copyright (?:\(c\)|\u00a9|\d{4})[^\n]*)$"
+PARAGRAPH_END = r"\n[^A-Za-z0-9\n]*\n"
+LINE_END = r"\n[^A-Za-z0-9\n]*"
+SENTENCE_END = r"(?<=[.!?:;])\s+(?=[A-Z0-9\"(*])"
 
 
 def normal_words(sentence: str) -> str:
@@ -77,9 +82,9 @@ def known_sentences(documents: DataFrame) -> DataFrame:
     table = spark.createDataFrame([(normal_words(text), name) for name, text in SENTENCES.items()],
                                   "sentence string, sentence_id string")
     marked = documents.filter(F.col("text").rlike(MARKER)).select("doc_id", "text")
-    joined = F.regexp_replace("text", r"\n(?!\s*\n)", " ")
-    cut = marked.withColumn("sentences", F.concat(
-        placed(F.split("text", "\n"), 0), placed(F.split(joined, SENTENCE_END), 1)))
+    paragraphs = F.split(F.regexp_replace("text", COPYRIGHT_LINE, "$1\n\n"), PARAGRAPH_END)
+    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(F.regexp_replace(p, LINE_END, " "), SENTENCE_END)))
+    cut = marked.withColumn("sentences", F.concat(placed(F.split("text", "\n"), 0), placed(sentences, 1)))
     rows = cut.select("doc_id", F.explode("sentences").alias("s")).select(
         "doc_id", "s.place", normalise(F.col("s.sentence")).alias("sentence"))
     return rows.join(F.broadcast(table), "sentence").select("doc_id", "place", "sentence_id").distinct()

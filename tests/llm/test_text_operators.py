@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import pytest
 import sentencepiece
@@ -110,6 +111,18 @@ def test_licences_follow_their_sentences(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-NC-4.0"]}
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * "])
+@pytest.mark.parametrize("gap", ["\n\n", "\n"])
+def test_wrapped_grants_below_a_copyright_line(spark, mark, gap):
+    # The copyright holder is made up.
+    above = "Copyright (c) 2020 Foo Bar" + gap
+    mit = above + textwrap.fill(SENTENCES["mit-grant"] + ":", 70) + "\n\n" + textwrap.fill(SENTENCES["mit-keep"] + ".", 70)
+    gpl = above + textwrap.fill(SENTENCES["gpl-free"] + ".", 70) + "\n\nThis program is distributed in the hope"
+    rows = [(i, "\n".join(mark + line for line in text.split("\n"))) for i, text in enumerate([mit, gpl])]
+    got = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {0: ["MIT"], 1: ["GPL-3.0-or-later"]}
+
+
 def test_every_known_sentence_has_a_marker_word(spark):
     rows = spark.createDataFrame([(text,) for text in SENTENCES.values()], "text string")
     assert rows.filter(~F.col("text").rlike(MARKER)).count() == 0
