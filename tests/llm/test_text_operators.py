@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.chat_format import ChatTokenizer, escape, read_ranks, unescape
 from starloom.llm.language_id import fit_language_model, predict_language
-from starloom.llm.licenses import MARKER, SENTENCES, find_licenses
+from starloom.llm.licenses import MARKER, RULES, SENTENCES, find_licenses, known_wordings
 from starloom.llm.pseudonyms import pseudonymise
 from starloom.llm.secret_scan import fit_secret_tagger, redact, rule_spans, scan_secrets
 from starloom.llm.sentencepiece_codec import MODEL_FILE, decode, encode, read_model
@@ -123,6 +123,19 @@ def test_wrapped_grants_below_a_copyright_line(spark, mark, gap):
     assert got == {0: ["MIT"], 1: ["GPL-3.0-or-later"]}
 
 
+def test_notices_and_tags_of_every_licence(spark):
+    licences = sorted({name for name, _ in RULES})
+    tags = [(f"// SPDX-License-Identifier: {name}\ncode", [name]) for name in licences]
+    bsd = [SENTENCES[name] + "." for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")]
+    texts = [*tags, ("SPDX-License-Identifier: (MIT OR GPL-2.0+)", ["MIT", "GPL-2.0-or-later"]),
+             ("This project is licensed under the ISC License - see the LICENSE file for details.", ["ISC"]),
+             (SENTENCES["lgpl21-free"], ["LGPL-2.1-or-later"]), (" ".join(bsd), ["BSD-3-Clause"]), (" ".join(bsd[:3]), ["BSD-2-Clause"]),
+             ("SPDX-License-Identifier: BSD-2-Clause\n" + " ".join(bsd), ["BSD-3-Clause", "BSD-2-Clause"])]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.licenses for r in find_licenses(rows).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(texts)}
+
+
 def test_every_known_sentence_has_a_marker_word(spark):
-    rows = spark.createDataFrame([(text,) for text in SENTENCES.values()], "text string")
+    rows = spark.createDataFrame([(text,) for text in [*SENTENCES.values(), *known_wordings()]], "text string")
     assert rows.filter(~F.col("text").rlike(MARKER)).count() == 0
