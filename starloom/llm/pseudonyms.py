@@ -6,7 +6,7 @@ dates are replaced by others of the same format. Each replacement is a keyed per
 and equal values get the same pseudonym in every document:
 
 - characters stay digits, lower-case or capital letters; punctuation stays in place;
-- a card number keeps its checksum valid, or as invalid as it was;
+- a card number has a valid checksum and so has its pseudonym; other long numbers stay;
 - the parts of an IP address stay between 0 and 255; parts above that mean no address;
 - a date becomes a valid date of the same 400-year cycle; impossible dates stay.
 
@@ -32,8 +32,10 @@ ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_DATE = r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])"
 PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-PERSONAL = "|".join((MAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, CARD, PHONE))
+CARD = r"\d(?:[ -]?\d){12,18}"
+# Up to five whole groups of digits with one separator, seen from every number that begins one.
+CARD_GROUPS = r"(?=\d)(?<!\w)(?=\d(?:[ -]?\d){12})(?=(\d{4,19}+(?!\w)(?:([ -])\d{1,15}+(?!\w)(?:\2\d{1,15}+(?!\w)){0,3})?))\d"
+BEFORE_CARD, AFTER_CARD = "|".join((MAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL)), PHONE
 # Gregorian dates repeat every 146,097 = 189 * 773 days.
 CYCLE_DAYS, CYCLE_PARTS = 146_097, (189, 773)
 
@@ -82,6 +84,33 @@ def check_digit(digits: Column) -> Column:
     return (F.lit(10) - total % 10) % 10
 
 
+def bare_digits(value: Column) -> Column:
+    return F.translate(value, " -", "")
+
+
+def card_numbers(text: Column) -> Column:
+    """Every card number of a text as it is written; of groups in a row, the fewest that make one."""
+    starts = F.array_distinct(F.regexp_extract_all(text, F.lit(CARD_GROUPS), F.lit(1)))
+
+    def first_groups(count: int) -> Column:
+        pattern = rf"^\d+(?:[ -]\d+){{{count - 1}}}(?!\d)"
+        return F.transform(starts, lambda groups: F.regexp_extract(groups, pattern, 0))
+
+    def valid(value: Column) -> Column:
+        digits = bare_digits(value)
+        body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+        return F.when(F.length(digits).between(13, 19), check_digit(body) == F.substring(digits, -1, 1).cast("int")).otherwise(False)
+
+    return F.array_distinct(F.filter(F.concat(*map(first_groups, range(1, 6))), valid))
+
+
+def personal_pattern(text: Column) -> Column:
+    """Regular expression for the personal data of one text, its card numbers by value."""
+    cards = F.when(text.rlike(CARD), F.array_join(card_numbers(text), "|")).otherwise("")
+    by_value = F.when(cards != "", F.concat(F.lit(r"(?<!\w)(?:"), cards, F.lit(r")(?!\w)|"))).otherwise("")
+    return F.concat(F.lit(BEFORE_CARD + "|"), by_value, F.lit(AFTER_CARD))
+
+
 def permute_card(value: Column, key: str) -> Column:
     """Permute all digits but the last, which stays as far from the valid one as it was."""
     body = F.substring(value, F.lit(1), F.length(value) - 1)
@@ -107,7 +136,7 @@ def permute_address(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``PERSONAL`` matches."""
+    """The pseudonym of one value that ``personal_pattern`` finds."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     at = F.instr(value, "@")
@@ -122,13 +151,14 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with pseudonyms in ``text``, and ``n_replaced``, the number of values found."""
-    found = documents.withColumn("_values", F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
-    parts = F.split("text", PERSONAL, -1)
+    found = (documents.withColumn("_pattern", personal_pattern(F.col("text")))
+             .withColumn("_values", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))))
+    parts = F.split("text", F.col("_pattern"), -1)
     replaced = F.concat(F.get(parts, F.lit(0)), F.array_join(F.zip_with(
         F.transform("_values", lambda value: pseudonym(value, key)), F.slice(parts, F.lit(2), F.size("_values")),
         lambda value, rest: F.concat(value, rest)), ""))
     return (found.withColumn("text", F.when(F.size("_values") > 0, replaced).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.greatest(F.lit(0), F.size("_values")).cast("long")).drop("_values"))
+            .withColumn("n_replaced", F.greatest(F.lit(0), F.size("_values")).cast("long")).drop("_values", "_pattern"))
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

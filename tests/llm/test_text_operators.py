@@ -104,6 +104,13 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert got[2].text == got[1].text + "!" and got[3].text is None and got[4].text == "no data"
 
 
+def test_long_numbers_without_a_valid_checksum_stay(spark):
+    # Made-up numbers.
+    text = "4111111111111112 and 1234567890123"
+    row = pseudonymise(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), "key").first()
+    assert row.text == text and row.n_replaced == 0
+
+
 def test_licences_follow_their_sentences(spark):
     wrapped = "Permission\n".join(["", SENTENCES["mit-grant"].removeprefix("Permission ")]) + ":\n\n" + SENTENCES["mit-keep"] + "."
     rows = [(1, wrapped), (2, "Text.\nLicensed under CC BY-NC 4.0."), (3, SENTENCES["mit-keep"]), (4, None), (5, "")]
