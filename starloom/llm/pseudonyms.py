@@ -6,7 +6,8 @@ dates are replaced by others of the same format. Each replacement is a keyed per
 and equal values get the same pseudonym in every document:
 
 - characters stay digits, lower-case or capital letters; punctuation stays in place;
-- a card number has a valid checksum and so has its pseudonym; other long numbers stay;
+- a card number has a valid checksum and so has its pseudonym; other long numbers stay.
+  Groups of digits with one separator get the same pseudonym as the unbroken number;
 - the parts of an IP address stay between 0 and 255; parts above that mean no address;
 - a date becomes a valid date of the same 400-year cycle; impossible dates stay.
 
@@ -112,13 +113,16 @@ def personal_pattern(text: Column) -> Column:
 
 
 def permute_card(value: Column, key: str) -> Column:
-    """Permute all digits but the last, which stays as far from the valid one as it was."""
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
-    last = F.substring(value, F.length(value), F.lit(1)).cast("int")
-    plain = lambda text: F.regexp_replace(text, r"\D", "")
-    other = permute_characters(body, key)
-    digit = (check_digit(plain(other)) + last - check_digit(plain(body)) + 10) % 10
-    return F.concat(other, digit.cast("string"))
+    """Permute all digits but the last, which becomes the valid one; separators stay in place."""
+    digits = bare_digits(value)
+    body = permute_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    other = F.concat(body, check_digit(body).cast("string"))
+
+    def written(at: Column) -> Column:
+        char = F.substring(value, at, F.lit(1))
+        return F.when(char.isin(" ", "-"), char).otherwise(
+            F.substring(other, F.length(bare_digits(F.substring(value, F.lit(1), at))), F.lit(1)))
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), written), "")
 
 
 def permute_date(value: Column, pattern: str, key: str) -> Column:

@@ -111,6 +111,23 @@ def test_long_numbers_without_a_valid_checksum_stay(spark):
     assert row.text == text and row.n_replaced == 0
 
 
+def test_card_numbers_in_groups_equal_unbroken_ones(spark):
+    # Public test numbers; the others are made up.
+    texts = ["4111111111111111", "4111 1111 1111 1111", "order 1234 4111-1111-1111-1111", "4111111111111111 97.51.17.173",
+             "4111 1111 1111 1111 97.51.17.173", "3782 822463 10005", "1234 4111 1111 1111 1111 123"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in pseudonymise(rows, "key").collect()}
+    card = got[0].text
+    grouped = " ".join(card[i:i + 4] for i in range(0, 16, 4))
+    assert card != texts[0] and got[1].text == grouped
+    assert got[2].text == "order 1234 " + grouped.replace(" ", "-")
+    assert got[3].text.split(" ")[0] == card and got[4].text.startswith(grouped + " ")
+    assert got[3].text.split(" ")[-1] == got[4].text.split(" ")[-1] != "97.51.17.173"
+    assert [len(part) for part in got[5].text.split(" ")] == [4, 6, 5] and got[5].text != texts[5]
+    assert got[6].text == f"1234 {grouped} 123"
+    assert [got[i].n_replaced for i in range(7)] == [1, 1, 1, 2, 2, 1, 1]
+
+
 def test_licences_follow_their_sentences(spark):
     wrapped = "Permission\n".join(["", SENTENCES["mit-grant"].removeprefix("Permission ")]) + ":\n\n" + SENTENCES["mit-keep"] + "."
     rows = [(1, wrapped), (2, "Text.\nLicensed under CC BY-NC 4.0."), (3, SENTENCES["mit-keep"]), (4, None), (5, "")]
