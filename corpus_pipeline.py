@@ -22,7 +22,10 @@ from starloom.sources import read_table
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language: null texts and texts without a letter."""
+    """Drop texts of undetermined language only: null texts and texts without a letter.
+
+    Any other text is kept, whichever language is predicted and however low its score.
+    """
     predicted = predict_language("text", fit_language_model(docs))
     return docs.withColumn("_language", predicted).filter("_language.score > 0").select(docs.columns)
 
