@@ -17,7 +17,7 @@ from starloom.llm.language_id import fit_language_model, predict_language
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.secret_scan import fit_secret_tagger, redact, scan_secrets
 from starloom.llm.sentencepiece_codec import encode, read_model
-from starloom.session import materialize, scratch_path
+from starloom.session import materialize, scratch_path, written
 from starloom.sources import read_table
 
 
@@ -30,21 +30,25 @@ def keep_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return docs.withColumn("_language", predicted).filter("_language.score > 0").select(docs.columns)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, written once so that it stays the same."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one row of each ``doc_id``."""
-    rows = near_duplicate_groups(docs.select("doc_id", "text")).filter("doc_id IS NOT NULL")
-    ids = rows.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
-    special = materialize(ids.filter("NOT kept OR rows > 1"))
-    repeated = special.filter("kept").select("doc_id")
-    once = docs.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(small_side(special.select("doc_id")), "doc_id", "left_anti").select(docs.columns).union(once)
+    """Keep the first row of each near-duplicate group, whatever its ``doc_id``."""
+    rows = number_rows(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = materialize(groups.filter("NOT kept").select(F.col("doc_id").alias("_row")))
+    return rows.join(small_side(copies), "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    leaking = materialize(leaks.select("doc_id").distinct())
-    return docs.join(small_side(leaking), "doc_id", "left_anti").select(docs.columns)
+    """Drop rows that hold a benchmark item, also those without a ``doc_id``."""
+    rows = number_rows(docs)
+    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaking = materialize(leaks.select(F.col("doc_id").alias("_row")).distinct())
+    return rows.join(small_side(leaking), "_row", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
