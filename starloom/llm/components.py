@@ -68,6 +68,20 @@ def local_components(linked: np.ndarray) -> np.ndarray:
         labels = reached
 
 
+def component_links(ids: np.ndarray, linked: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) of ``ids`` that give the components of a symmetric link matrix.
+
+    Where two blocks meet, only links between their own components are given, one for each
+    component: what lies inside a block comes from its comparison with itself.
+    """
+    labels = local_components(linked)
+    first = np.arange(len(ids))
+    if (block != block[0]).any():
+        first = np.flatnonzero(local_components(linked & (block[:, None] == block[None, :])) == first)
+    first = first[labels[first] != first]
+    return ids[first], ids[labels[first]]
+
+
 def small_side(rows: DataFrame) -> DataFrame:
     """Mark a narrow, materialised table for broadcast if it is small enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

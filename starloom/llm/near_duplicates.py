@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starloom.llm.components import connected_components, local_components, pair_blocks, small_side
+from starloom.llm.components import component_links, connected_components, pair_blocks, small_side
 from starloom.llm.text_batches import limit_batches, text_slices
 from starloom.session import materialize
 from starloom.sources import read_table
@@ -108,11 +108,9 @@ def shingle_bytes(text: Column | str, words: int) -> Column:
     return sets(text)
 
 
-def edges_table(ids: list[np.ndarray], labels: list[np.ndarray]) -> pa.Table:
-    """Links from each row to the first row of its local component."""
-    a = np.concatenate([np.empty(0, np.int64), *ids])
-    b = np.concatenate([np.empty(0, np.int64), *(i[label] for i, label in zip(ids, labels, strict=True))])
-    return pa.table({"a": a[a != b], "b": b[a != b]})
+def links_table(links: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    a, b = (np.concatenate([np.empty(0, np.int64), *part]) for part in (zip(*links, strict=True) if links else ([], [])))
+    return pa.table({"a": a, "b": b})
 
 
 def count_matches(table: pa.Table) -> pa.Table:
@@ -122,15 +120,14 @@ def count_matches(table: pa.Table) -> pa.Table:
     group = np.stack([table[c].to_numpy() for c in ("key", "left", "right")])
     starts = np.flatnonzero(np.r_[True, (np.diff(group) != 0).any(axis=0)])
     signs = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-    members, labels = [], []
+    blocks, links = table["block"].to_numpy(), []
     for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
         own = signs[start:end]
         agree = np.zeros((len(own), len(own)), np.uint8)
         for k in range(COORDINATES):
             agree += own[:, None, k] == own[None, :, k]
-        members.append(ids[start:end])
-        labels.append(local_components(agree >= MATCHES))
-    return edges_table(members, labels)
+        links.append(component_links(ids[start:end], agree >= MATCHES, blocks[start:end]))
+    return links_table(links)
 
 
 def compare_sets(table: pa.Table, percent: int) -> pa.Table:
@@ -150,7 +147,8 @@ def compare_sets(table: pa.Table, percent: int) -> pa.Table:
         part[rows[low:high], columns[low:high] - first] = 1
         common += part @ part.T
     union = sizes[:, None] + sizes[None, :] - common.astype(np.int64)
-    return edges_table([table["node"].to_numpy()], [local_components(100 * common.astype(np.int64) >= percent * union)])
+    linked = 100 * common.astype(np.int64) >= percent * union
+    return links_table([component_links(table["node"].to_numpy(), linked, table["block"].to_numpy())])
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,8 +178,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     links = (blocks.withColumn("blocks", F.xxhash64("component", "left", "right")).groupBy("blocks")
              .applyInArrow(lambda table: compare_sets(table, percent), "a bigint, b bigint"))
     # Rows that share an id but not a text are one document all the same.
-    same = known.groupBy("doc_id").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).filter("a <> b")
-    repeated = (known.join(F.broadcast(same.select("doc_id")), "doc_id").join(classes.select("set_key", "node"), "set_key")
+    same = materialize(known.groupBy("doc_id").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).filter("a <> b")
+                       .select("doc_id"))
+    repeated = (known.join(small_side(same), "doc_id").join(classes.select("set_key", "node"), "set_key")
                 .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     groups = connected_components(links.union(repeated))
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from starloom.llm import near_duplicates
 from starloom.llm.components import connected_components
 from starloom.llm.decontamination import find_leaks
 from starloom.llm.embedding_groups import embedding_groups
@@ -42,7 +43,10 @@ def edited_texts():
     return rows
 
 
-def test_near_duplicates_match_brute_force(spark, edited_texts):
+@pytest.mark.parametrize("block", [near_duplicates.POSTING_BLOCK, 7])  # the small one cuts the group into many blocks
+def test_near_duplicates_match_brute_force(spark, monkeypatch, edited_texts, block):
+    monkeypatch.setattr(near_duplicates, "POSTING_BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", block * near_duplicates.ROW_WEIGHT)
     docs = spark.createDataFrame(edited_texts + [edited_texts[-1]], "doc_id bigint, text string")
     got = {r.doc_id: r for r in near_duplicate_groups(docs, words=4).collect()}
     sets = {i: shingles(t, 4) for i, t in edited_texts}
