@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from starloom.functions import file_date_from_path
 from starloom.plans import sales as sal
 from starloom.plans import warehouse as wh
+from starloom.plans.customer_history import history_changes, merge_customer_lines
 from starloom.session import materialize, scratch_path
 from starloom.sources import read_table
+from starloom.sources.releases import ReleaseStore
 
 # Last feed date of the first run in the two-run loads.
 FIRST_RUN_LAST_FILE_DATE = dt.date(2023, 12, 31)
@@ -69,6 +71,16 @@ def sales_incremental_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return product.unionByName(customer)
 
 
+def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored country history after a later load, each version marked by what the load did to it."""
+    raw = read_table(spark, data_dir, "online_sales_raw")
+    later = raw.filter(~F.coalesce(file_date_from_path("src_file") <= F.lit(FIRST_RUN_LAST_FILE_DATE), F.lit(False)))
+    store = ReleaseStore(spark, scratch_path(spark, "customer-history"))
+    first, second = [merge_customer_lines(store, sal.accepted_lines(sal.clean_sales_lines(lines)))
+                     for lines in (_files_until(raw, FIRST_RUN_LAST_FILE_DATE), later)]
+    return history_changes(first, second)
+
+
 def sales_daily_file_run(spark: SparkSession, data_dir: str,
                          run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
     """The nightly shop load of one run date's files (no catch-up of other dates)."""
@@ -125,5 +137,5 @@ def assert_no_orphans(report: DataFrame) -> None:
         raise RuntimeError(f"fact rows reference missing members: {bad[0].asDict()}")
 
 
-__all__ = ["assert_no_orphans", "finance_incremental_load", "finance_star_load",
+__all__ = ["assert_no_orphans", "customer_history_merge", "finance_incremental_load", "finance_star_load",
            "sales_daily_file_run", "sales_incremental_members", "star_key_orphans", "sal"]

@@ -13,7 +13,10 @@ from starloom.functions import NA_TOKENS, file_date_from_path, strip_edges
 from starloom.operators.keys import assign_dense_keys
 from starloom.operators.sequences import change_versions
 from starloom.plans import sales as s
+from starloom.plans.customer_history import merge_customer_lines
+from starloom.session import scratch_path
 from starloom.sources import SALES_SOURCE_COLUMNS, read_table
+from starloom.sources.releases import ReleaseStore
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,22 +385,8 @@ def sales_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _accepted(spark, data_dir)
-    with_country = lines.filter(F.col("country").isNotNull())
-    versions = change_versions(with_country, "customer_id",
-                               ["invoice_date", "src_file", "src_row"], "country",
-                               "invoice_date")
-    versions = versions.select("customer_id", "version", "country", "valid_from", "valid_to",
-                               F.col("valid_to").isNull().alias("is_current"))
-    no_country = (lines.groupBy("customer_id")
-                  .agg(F.count("country").alias("n"), F.min("invoice_date").alias("first"))
-                  .filter(F.col("n") == 0)
-                  .select("customer_id", F.lit(1).alias("version"),
-                          F.lit(None).cast("string").alias("country"),
-                          F.col("first").alias("valid_from"),
-                          F.lit(None).cast("date").alias("valid_to"),
-                          F.lit(True).alias("is_current")))
-    return versions.unionByName(no_country)
+    """The country history that a first load of all lines stores."""
+    return merge_customer_lines(ReleaseStore(spark, scratch_path(spark, "customer-history")), _accepted(spark, data_dir))
 
 
 def export_raw_lines_csv(raw: DataFrame, path: str) -> None:
@@ -421,8 +410,6 @@ def reload_raw_lines_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sales_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    from starloom.session import scratch_path
-
     folder = scratch_path(spark, "sales-csv")
     export_raw_lines_csv(_raw(spark, data_dir), folder)
     return reload_raw_lines_csv(spark, folder)
