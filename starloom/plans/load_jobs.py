@@ -35,11 +35,6 @@ def _files_until(raw: DataFrame, last: dt.date) -> DataFrame:
     return raw.filter(file_date_from_path("src_file") <= F.lit(last))
 
 
-def finance_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw, gl, cost, profit = _finance_inputs(spark, data_dir)
-    return wh.run_finance_load(spark, raw, gl, cost, profit, scratch_path(spark, "finance-star"))
-
-
 def finance_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, gl, cost, profit = _finance_inputs(spark, data_dir)
     target = scratch_path(spark, "finance-incremental")
@@ -137,5 +132,5 @@ def assert_no_orphans(report: DataFrame) -> None:
         raise RuntimeError(f"fact rows reference missing members: {bad[0].asDict()}")
 
 
-__all__ = ["assert_no_orphans", "customer_history_merge", "finance_incremental_load", "finance_star_load",
+__all__ = ["assert_no_orphans", "customer_history_merge", "finance_incremental_load",
            "sales_daily_file_run", "sales_incremental_members", "star_key_orphans", "sal"]

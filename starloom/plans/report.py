@@ -7,7 +7,7 @@ profit centre codes exactly. Amounts are the staging parse of the amount text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import decimal_number_text, na_to_null, normalise_code, strip_edges
@@ -19,14 +19,19 @@ from starloom.operators.filters import (
     normalised_filter_codes,
 )
 from starloom.operators.hierarchy import COST_TREE, GL_TREE, PROFIT_TREE, expand_tree
-from starloom.sources import read_table, write_csv_per_group
+from starloom.session import scratch_path, written
+from starloom.sources import FINANCE_SOURCE_COLUMNS, read_table, read_text_csv, write_csv_per_group
 
 TOP_ACCOUNTS = 10
 
 
+def _amount_text() -> Column:
+    return strip_edges(na_to_null("amount"))
+
+
 def report_lines(raw: DataFrame) -> DataFrame:
     """Raw ledger rows with the report's comparison columns and parsed amount."""
-    amount_text = strip_edges(na_to_null("amount"))
+    amount_text = _amount_text()
     return raw.select(
         "*",
         normalise_code(F.col("gl_account_code")).alias("gl_norm"),
@@ -69,27 +74,67 @@ def report_top_accounts(raw: DataFrame, report_filters: DataFrame,
             .select("filter_id", "rank", "gl_account_code", "amount"))
 
 
-def report_rows(raw: DataFrame, report_filters: DataFrame) -> DataFrame:
-    """Per filter, every raw line it selects (repeats kept), as the download shows it."""
+def selected_lines(raw: DataFrame, report_filters: DataFrame) -> DataFrame:
+    """Raw lines with the report's columns, once for each filter (``filter_id``) that selects them."""
     lines = report_lines(raw)
-    matched = match_combinations(_combos(report_lines(raw)), report_filters)
+    matched = match_combinations(_combos(lines), report_filters)
     matched = matched.select("filter_id", *[F.col(c).alias(f"m_{c}") for c in COMBO])
     cond = None
     for c in COMBO:
         part = lines[c].eqNullSafe(matched[f"m_{c}"])
         cond = part if cond is None else cond & part
-    joined = lines.join(matched, cond)
-    return joined.select("filter_id", "src_file", "src_row", "date", "profit_center_code",
-                         "cost_center_code", F.col("gl_norm").alias("gl_account_code"),
-                         "amount")
+    return lines.join(matched, cond).drop(*[f"m_{c}" for c in COMBO])
+
+
+def report_rows(raw: DataFrame, report_filters: DataFrame) -> DataFrame:
+    """Per filter, every raw line it selects (repeats kept), as the download shows it."""
+    return selected_lines(raw, report_filters).select(
+        "filter_id", "src_file", "src_row", "date", "profit_center_code", "cost_center_code",
+        F.col("gl_norm").alias("gl_account_code"), "amount")
 
 
 def export_report_rows(rows: DataFrame, path: str) -> None:
-    """One header CSV file per filter below ``path`` (``filter_id=<id>/part-*.csv``)."""
-    write_csv_per_group(rows, path, "filter_id",
-                        ["src_file", "src_row", "date", "profit_center_code",
-                         "cost_center_code", "gl_account_code", "amount"],
-                        sort_cols=["src_file", "src_row"])
+    """One header CSV file per filter below ``path`` (``filter_id=<id>/part-*.csv``).
+
+    The files have all columns of ``rows`` but ``filter_id``; a filter without rows has none.
+    """
+    write_csv_per_group(rows, path, "filter_id", [c for c in rows.columns if c != "filter_id"])
+
+
+def whole_number_text(total: Column, parts: Column) -> Column:
+    """``total / parts`` as text: nearest whole number, halves to even, commas between thousands.
+
+    ``total`` is an exact decimal and never divided, so no rounding comes before the last. A
+    negative value keeps its sign when it rounds to 0.
+    """
+    size, parts = F.abs(total), parts.cast("decimal(20,0)")
+    rest = size % parts
+    whole = F.round((size - rest) / parts, 0)
+    up = (rest * 2 > parts) | ((rest * 2 == parts) & (whole % 2 == 1))
+    digits = (whole + up.cast("int")).cast("decimal(38,0)").cast("string")
+    grouped = F.regexp_replace(digits, r"(?<=\d)(?=(\d{3})+$)", ",")
+    return F.concat(F.when(total < 0, "-").otherwise(""), grouped)
+
+
+def publish_report(raw: DataFrame, report_filters: DataFrame, folder: str) -> DataFrame:
+    """Publish every saved filter: headline figures as text, and its lines as a CSV file.
+
+    Files hold the feed's columns with the account code as the report compares it. ``file_rows``
+    is counted by reading the files back; a filter that selects nothing has no file and a null.
+    """
+    exact = F.when(decimal_number_text(_amount_text()), _amount_text().try_cast("decimal(38,10)"))
+    lines = written(selected_lines(raw, report_filters).withColumn("exact_amount", exact), "report-lines")
+    figures = lines.groupBy("filter_id").agg(F.count("*").alias("n"), F.sum("exact_amount").alias("total"))
+    export_report_rows(lines.withColumn("gl_account_code", F.col("gl_norm")).select("filter_id", *FINANCE_SOURCE_COLUMNS), folder)
+    files = (read_text_csv(raw.sparkSession, folder, FINANCE_SOURCE_COLUMNS)
+             .groupBy(F.regexp_extract("_source_path", r"filter_id=(-?\d+)/", 1).cast("long").alias("filter_id"))
+             .agg(F.count("*").alias("file_rows")))
+    count, total = F.coalesce("n", F.lit(0)), F.coalesce("total", F.lit(0).cast("decimal(38,10)"))
+    return (report_filters.select("filter_id").distinct().join(figures, "filter_id", "left").join(files, "filter_id", "left")
+            .select("filter_id", whole_number_text(count.cast("decimal(20,0)"), F.lit(1)).alias("transactions"),
+                    whole_number_text(total, F.lit(1)).alias("total_amount"),
+                    F.when(count > 0, whole_number_text(total, F.greatest(count, F.lit(1)))).otherwise("nan").alias("avg_amount"),
+                    "file_rows"))
 
 
 def _tree_codes(gl: DataFrame, cost: DataFrame, profit: DataFrame) -> DataFrame:
@@ -173,7 +218,14 @@ def report_top_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(*_inputs(spark, data_dir))
+    """The lines of every filter, which are also written as one CSV file per filter."""
+    rows = written(report_rows(*_inputs(spark, data_dir)), "report-rows")
+    export_report_rows(rows, scratch_path(spark, "report-files"))
+    return rows
+
+
+def report_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_report(*_inputs(spark, data_dir), scratch_path(spark, "report-files"))
 
 
 def report_selector_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
