@@ -20,6 +20,8 @@ NA_TOKENS = [
 
 # Date formats tried in order on day-first date text; the first that parses wins.
 DAY_FIRST_FORMATS = ["d/M/yyyy H:mm[:ss]", "d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd[ HH:mm:ss]"]
+# The first two formats with the month in front.
+MONTH_FIRST_FORMATS = ["M/d/yyyy H:mm[:ss]", "M/d/yyyy"]
 
 # Characters stripped from both ends of a cell: space, tab, line feed, carriage
 # return, vertical tab, form feed.
@@ -82,9 +84,12 @@ def parse_int32(cleaned: Column) -> tuple[Column, Column]:
 
 
 def money_parts(cleaned: Column) -> tuple[Column, Column, Column]:
-    """First pass of money parsing: (well_formed, infinite, exact decimal(38,10))."""
+    """First pass of money parsing: (well_formed, infinite, exact decimal(38,20)).
+
+    Twenty decimals keep the value from being rounded before it is rounded to cents.
+    """
     return (cleaned.rlike(_MONEY_TEXT), cleaned.rlike(_INFINITY_TEXT),
-            cleaned.try_cast("decimal(38,10)"))
+            cleaned.try_cast("decimal(38,20)"))
 
 
 def money_from_parts(well_formed: Column, infinite: Column, exact: Column,

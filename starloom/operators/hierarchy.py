@@ -155,23 +155,27 @@ def hierarchy_paths(nodes: DataFrame, spec: TreeSpec) -> DataFrame:
                         "name_path", "type_path", "is_leaf")
 
 
-def unreachable_nodes(nodes: DataFrame, spec: TreeSpec, reachable_codes: DataFrame) -> DataFrame:
-    """Rows no root path reaches, with a reason.
+def unreachable_nodes(nodes: DataFrame, spec: TreeSpec, paths: DataFrame) -> DataFrame:
+    """Rows that lie on none of the tree's root ``paths``, with a reason.
+
+    Rows are compared whole, as one row of a code may be reached and another not.
 
     ``missing_parent``: no row's code matches the parent under the tree's rule.
     ``cycle``: following parents from the row returns to it. Otherwise
     ``below_unreachable``. Parent chains are followed by pointer doubling, so the number
     of join rounds grows with log2 of the depth, not the depth.
     """
+    own = [F.coalesce(F.to_json(F.struct(*[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(columns)])), F.lit(""))
+           for columns in ([spec.code, spec.parent, spec.name, spec.node_type], ["code", "parent", "name", "node_type"])]
     keyed = nodes.select(
+        own[0].alias("row"),
         F.col(spec.code).cast("string").alias("code"),
         F.col(spec.parent).cast("string").alias("parent_code"),
         _match_key(F.col(spec.code).cast("string"), spec).alias("k"),
         _match_key(F.col(spec.parent).cast("string"), spec).alias("pk"),
         root_condition(F.col(spec.parent), spec).alias("is_root"),
     )
-    reach = reachable_codes.select(F.col("code").cast("string").alias("r_code")).distinct()
-    unreached = keyed.join(reach, keyed["code"] == reach["r_code"], "left_anti")
+    unreached = keyed.join(paths.select(own[1].alias("row")).distinct(), "row", "left_anti")
     key_set = keyed.select(F.col("k").alias("known")).distinct()
     flagged = (unreached.join(key_set, unreached["pk"] == key_set["known"], "left")
                .withColumn("missing", ~F.col("is_root") & F.col("known").isNull())

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -234,12 +234,11 @@ def finance_fact_rows(classified: DataFrame) -> DataFrame:
 
 def dropped_lines(classified: DataFrame) -> DataFrame:
     """Every staged line that is not the fact row of its grain, with the first reason."""
-    ranked = eligible_lines(classified).select(
-        "src_file", "src_row",
-        F.row_number().over(
-            Window.partitionBy(*GRAIN).orderBy("src_file", "src_row")).alias("_rank"))
-    duplicates = ranked.filter(F.col("_rank") > 1).select(
-        "src_file", "src_row", F.lit("grain_duplicate").alias("reason"))
+    line = ["src_file", "src_row"]
+    eligible = eligible_lines(classified)
+    # Winners by aggregate: lines of one grain are never gathered in a task.
+    winners = eligible.groupBy(*GRAIN).agg(F.min(F.struct(*line)).alias("first")).select("first.*")
+    duplicates = eligible.select(*line).join(winners, line, "left_anti").withColumn("reason", F.lit("grain_duplicate"))
     others = classified.filter(F.col("reason").isNotNull()).select("src_file", "src_row", "reason")
     return others.unionByName(duplicates)
 

@@ -391,8 +391,7 @@ def _tree_inputs(spark: SparkSession, data_dir: str):
 def hierarchy_unreachable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for tree, nodes, spec in _tree_inputs(spark, data_dir):
-        reached = expand_tree(nodes, spec).paths.select("code")
-        part = unreachable_nodes(nodes, spec, reached).select(
+        part = unreachable_nodes(nodes, spec, expand_tree(nodes, spec).paths).select(
             F.lit(tree).alias("tree"), "code", "parent_code", "reason").distinct()
         out = part if out is None else out.unionByName(part)
     return out

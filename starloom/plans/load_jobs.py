@@ -80,7 +80,7 @@ def sales_daily_file_run(spark: SparkSession, data_dir: str,
                          run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
     """The nightly shop load of one run date's files (no catch-up of other dates)."""
     raw, products, customers = _sales_inputs(spark, data_dir)
-    todays = raw.filter(file_date_from_path("src_file") == F.lit(run_date))
+    todays = raw.filter(F.endswith("src_file", F.lit(f"{run_date:%Y%m%d}.csv")))  # a test that the scan can use
     run = int(run_date.strftime("%Y%m%d"))
     fact = wh.run_sales_load(spark, todays, products, customers,
                              scratch_path(spark, "sales-daily"), run=run)

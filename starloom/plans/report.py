@@ -188,10 +188,10 @@ def filter_resolution(raw: DataFrame, gl: DataFrame, cost: DataFrame, profit: Da
                                                      "lines")
         counts = part if counts is None else counts.unionByName(part)
     out = (filters
-           .join(F.broadcast(known), (filters["axis"] == known["axis"])
+           .join(known, (filters["axis"] == known["axis"])
                  & (filters["normalised"] == known["known_code"]), "left")
            .drop(known["axis"])
-           .join(F.broadcast(leaves), (filters["axis"] == leaves["axis"])
+           .join(leaves, (filters["axis"] == leaves["axis"])
                  & (filters["normalised"] == leaves["leaf_code"]), "left")
            .drop(leaves["axis"])
            .join(counts, (filters["axis"] == counts["axis"])

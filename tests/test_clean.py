@@ -41,7 +41,7 @@ def test_parse_int32(spark):
 
 def test_money_value(spark):
     rows = [("1.005", Decimal("1.01"), False), ("-0.005", Decimal("-0.01"), False),
-            ("1e3", Decimal("1000.00"), False), ("abc", None, False), ("NAN", None, False),
+            ("0.00499999999999", Decimal("0.00"), False), ("1e3", Decimal("1000.00"), False), ("abc", None, False), ("NAN", None, False),
             ("Infinity", None, True), ("12345678901234567890", None, True),
             ("999999999999999.99", Decimal("999999999999999.99"), False),
             ("1000000000000000", None, True)]

@@ -56,17 +56,18 @@ def test_cost_tree_trims_matching_but_not_leaf_test(spark):
     # D1 has only a padded child reference, so the untrimmed leaf test calls it a leaf.
     assert {r["code"] for r in got if r["is_leaf"]} >= {"D1", "D2", "D3", "D1-1-1"}
     reasons = {r["code"]: r["reason"] for r in unreachable_nodes(
-        nodes, COST_TREE, expanded.paths.select("code")).collect()}
+        nodes, COST_TREE, expanded.paths).collect()}
     assert reasons == {"X": "cycle", "Y": "cycle"}
 
 
 def test_unreachable_reasons(spark):
     # Made-up tree with an orphan, a child below the orphan and a cycle.
-    rows = [(1, "R", "Category", None), (2, "O", "Group", 99), (3, "U", "Account", 2),
+    # Account 1 is a root and listed once more as its own parent.
+    rows = [(1, "R", "Category", None), (1, "R", "Category", 1), (2, "O", "Group", 99), (3, "U", "Account", 2),
             (4, "C1", "Group", 5), (5, "C2", "Group", 4), (6, "D", "Account", 4)]
     nodes = spark.createDataFrame(rows, "gl_code long, gl_name string, node_type string, parent_gl_code long")
-    reached = expand_tree(nodes, GL_TREE).paths.select("code")
+    reached = expand_tree(nodes, GL_TREE).paths
     got = {r["code"]: r["reason"] for r in unreachable_nodes(nodes, GL_TREE, reached).collect()}
-    assert got == {"2": "missing_parent", "3": "below_unreachable", "4": "cycle",
+    assert got == {"1": "cycle", "2": "missing_parent", "3": "below_unreachable", "4": "cycle",
                    "5": "cycle", "6": "below_unreachable"}
     assert reached.filter(F.col("code") == 1).count() == 1
