@@ -74,9 +74,12 @@ def _count_pairs(n_items: int):
     return run
 
 
-def _pair_counts(basket_items: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
-    """(idx_a, idx_b, baskets) for pairs of the indexed ``items`` sharing a basket."""
-    if n_items <= BROADCAST_ITEM_LIMIT:
+def _pair_counts(basket_items: DataFrame, items: DataFrame, n_items: int, rows: int | None = None) -> DataFrame:
+    """(idx_a, idx_b, baskets) for pairs of the ``items`` sharing a basket.
+
+    Indexes lie below ``n_items``; ``rows`` is the number of items if it is smaller.
+    """
+    if (rows or n_items) <= BROADCAST_ITEM_LIMIT:
         items = F.broadcast(items)
     kept = basket_items.join(items.select("item", "idx"), "item")
     baskets = kept.groupBy("basket").agg(F.collect_list("idx").alias("items"))
@@ -86,20 +89,23 @@ def _pair_counts(basket_items: DataFrame, items: DataFrame, n_items: int) -> Dat
                     (F.col("pair_id") % n_items).alias("idx_b"), "baskets"))
 
 
-def _ranked_pairs(pairs: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def _named_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     names_a = items.select(F.col("idx").alias("idx_a"), F.col("item").alias("name_a"),
                            F.col("baskets").alias("count_a"))
     names_b = items.select(F.col("idx").alias("idx_b"), F.col("item").alias("name_b"),
                            F.col("baskets").alias("count_b"))
     named = pairs.join(names_a, "idx_a").join(names_b, "idx_b")
     a_first = F.col("name_a") < F.col("name_b")
-    ordered = named.select(
+    return named.select(
         F.when(a_first, F.col("name_a")).otherwise(F.col("name_b")).alias("item_a"),
         F.when(a_first, F.col("name_b")).otherwise(F.col("name_a")).alias("item_b"),
         "baskets",
         F.when(a_first, F.col("count_a")).otherwise(F.col("count_b")).alias("count_a"),
         F.when(a_first, F.col("count_b")).otherwise(F.col("count_a")).alias("count_b"))
-    return ordered.orderBy(F.desc("baskets"), "item_a", "item_b").limit(k)
+
+
+def _ranked_pairs(pairs: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    return _named_pairs(pairs, items).orderBy(F.desc("baskets"), "item_a", "item_b").limit(k)
 
 
 def top_cooccurring_pairs(basket_items: DataFrame, k: int) -> DataFrame:
@@ -131,3 +137,40 @@ def top_cooccurring_pairs(basket_items: DataFrame, k: int) -> DataFrame:
     return top.select(F.row_number().over(order).alias("rank"), "item_a", "item_b",
                       "baskets", "count_a", "count_b",
                       F.lit(total_baskets).cast("long").alias("total_baskets"))
+
+
+def top_cooccurring_pairs_per_group(basket_items: DataFrame, k: int) -> DataFrame:
+    """The ``k`` item pairs in most baskets of each group, with the columns of the ungrouped report.
+
+    ``basket_items`` has columns ``group``, ``basket`` and ``item`` (non-null); a basket
+    belongs to one group. The bound above is applied to each group: those whose first round
+    isn't proven exact are counted again over all items that can still matter.
+    """
+    distinct = materialize(basket_items.select("group", F.struct("group", "basket").alias("basket"),
+                                               F.struct("group", "item").alias("item")).dropDuplicates())
+    counts = distinct.groupBy("group", "item").agg(F.count("*").alias("baskets"))
+    ranked = materialize(assign_dense_keys(counts.withColumn("_fewer", -F.col("baskets")), ["group", "_fewer", "item"], "idx", start=0)
+                         .drop("_fewer"))
+    first = ranked.groupBy("group").agg(F.min("idx").alias("first"))
+    place = ranked.join(first, "group").withColumn("place", F.col("idx") - F.col("first"))
+    all_items = ranked.count()
+    best = Window.partitionBy("group").orderBy(F.desc("baskets"), "item_a", "item_b")
+
+    def top_of(items: DataFrame) -> DataFrame:
+        items = materialize(items.select("group", "item", "baskets", "idx"))
+        pairs = _named_pairs(_pair_counts(distinct.select("basket", "item"), items, all_items, items.count()), items)
+        return materialize(pairs.withColumn("group", F.col("item_a.group")).withColumn("rank", F.row_number().over(best))
+                           .filter(F.col("rank") <= k))
+
+    top = top_of(place.filter(F.col("place") < FIRST_ROUND_ITEMS))
+    reached = top.groupBy("group").agg(F.count("*").alias("found"), F.min("baskets").alias("kth"))
+    outside = place.filter(F.col("place") == FIRST_ROUND_ITEMS).select("group", F.col("baskets").alias("outside"))
+    threshold = F.when(F.coalesce("found", F.lit(0)) >= k, F.col("kth")).otherwise(F.lit(1))
+    again = materialize(outside.join(reached, "group", "left").withColumn("threshold", threshold)
+                        .filter(F.col("outside") >= F.col("threshold")).select("group", "threshold"))
+    if not again.isEmpty():
+        wider = top_of(ranked.join(again, "group").filter(F.col("baskets") >= F.col("threshold")))
+        top = top.join(again, "group", "left_anti").unionByName(wider)
+    totals = distinct.select("group", "basket").distinct().groupBy("group").agg(F.count("*").alias("total_baskets"))
+    return top.join(totals, "group").select("group", "rank", F.col("item_a.item").alias("item_a"), F.col("item_b.item").alias("item_b"),
+                                            "baskets", "count_a", "count_b", "total_baskets")

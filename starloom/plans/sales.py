@@ -14,8 +14,6 @@ splits skewed join partitions (one customer holds a large share of the lines).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +26,7 @@ from starloom.functions import (
     parse_day_first,
     smart_date_key,
 )
-from starloom.session import materialize
-from starloom.operators.keys import assign_dense_keys, null_safe_join_condition, upsert_members
+from starloom.operators.keys import assign_dense_keys, upsert_members
 
 # Raw column -> cleaned field name.
 FIELD_OF_COLUMN = {
@@ -180,27 +177,6 @@ def resolve_members(lines: DataFrame, dim: DataFrame, natural_key: list[str],
     return lines.join(d, cond, "left").drop(*[f"_d_{c}" for c in natural_key])
 
 
-@dataclass
-class SalesStar:
-    clean: DataFrame
-    fact: DataFrame
-    product: DataFrame
-    customer: DataFrame
-    small: dict[str, DataFrame]
-
-
-def build_sales_star(raw: DataFrame, product_members: DataFrame,
-                     customer_members: DataFrame) -> SalesStar:
-    clean = materialize(clean_sales_lines(raw))
-    accepted = accepted_lines(clean)
-    product = product_dimension(accepted, product_members)
-    customer = customer_dimension(accepted, customer_members)
-    fact = resolve_members(accepted, product, PRODUCT_KEY, "product_key")
-    fact = resolve_members(fact, customer, CUSTOMER_KEY, "customer_key")
-    small = {name: small_dimension(accepted, nk, key) for name, (key, nk) in SMALL_DIMS.items()}
-    return SalesStar(clean, fact.select(*FACT_COLUMNS), product, customer, small)
-
-
 def load_counters(clean: DataFrame) -> DataFrame:
     """One row of run counters; ``inserted_reported`` is accepted plus rejected lines."""
     counts = clean.agg(
@@ -210,9 +186,3 @@ def load_counters(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "rejected").alias("rejected"))
     return counts.select("lines_read", "accepted", "skipped", "rejected",
                          (F.col("accepted") + F.col("rejected")).alias("inserted_reported"))
-
-
-__all__ = ["SalesStar", "accepted_lines", "build_sales_star", "clean_sales_lines",
-           "customer_dimension", "line_net", "load_counters", "money_sum",
-           "product_dimension", "resolve_members", "small_dimension",
-           "null_safe_join_condition"]

@@ -6,7 +6,7 @@ existing member tables where needed) from ``data_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import NA_TOKENS, file_date_from_path, strip_edges
@@ -14,6 +14,7 @@ from starloom.operators.keys import assign_dense_keys
 from starloom.operators.sequences import change_versions
 from starloom.plans import sales as s
 from starloom.plans.customer_history import merge_customer_lines
+from starloom.plans.warehouse import run_sales_load
 from starloom.session import scratch_path
 from starloom.sources import SALES_SOURCE_COLUMNS, read_table
 from starloom.sources.releases import ReleaseStore
@@ -66,13 +67,6 @@ def sales_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "customer_members"))
 
 
-def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = s.build_sales_star(_raw(spark, data_dir),
-                              read_table(spark, data_dir, "product_members"),
-                              read_table(spark, data_dir, "customer_members"))
-    return star.fact
-
-
 # DuckDB statement of member_duplicates over the two member tables.
 MEMBER_DUPLICATES_SQL = """
 SELECT 'product' AS dim, stock_code AS code, description AS attribute, count(*) AS rows,
@@ -409,6 +403,12 @@ def reload_raw_lines_csv(spark: SparkSession, path: str) -> DataFrame:
                      F.col("src_row").cast("bigint").alias("src_row"), *SALES_SOURCE_COLUMNS)
 
 
+def load_shop_files(spark: SparkSession, folder: str, product_members: DataFrame, customer_members: DataFrame, target: str,
+                    run: int = 1) -> DataFrame:
+    """The nightly shop load from a folder of daily CSV files; returns the fact rows of the run."""
+    return run_sales_load(spark, reload_raw_lines_csv(spark, folder), product_members, customer_members, target, run)
+
+
 def sales_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "sales-csv")
     export_raw_lines_csv(_raw(spark, data_dir), folder)
@@ -418,11 +418,11 @@ def sales_csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 BASKET_PAIR_COUNT = 100
 
 
-def basket_items(accepted: DataFrame) -> DataFrame:
-    """(basket, item): invoices with their stock codes, sold lines only."""
+def basket_items(accepted: DataFrame, *more: Column) -> DataFrame:
+    """(basket, item): invoices with their stock codes, sold lines only; ``more`` columns come first."""
     return (accepted.filter(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
                             & (F.col("quantity") > 0))
-            .select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item")))
+            .select(*more, F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item")))
 
 
 def sales_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,10 +430,23 @@ def sales_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.operators.cooccurrence import top_cooccurring_pairs
 
     pairs = top_cooccurring_pairs(basket_items(_accepted(spark, data_dir)), BASKET_PAIR_COUNT)
+    return pairs.select(*pair_measures())
+
+
+def sales_basket_pairs_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 stock-code pairs on most invoices within each category, with the same measures."""
+    from starloom.operators.cooccurrence import top_cooccurring_pairs_per_group
+
+    lines = _accepted(spark, data_dir)
+    pairs = top_cooccurring_pairs_per_group(basket_items(lines, F.col("category").alias("group")), BASKET_PAIR_COUNT)
+    return pairs.select(F.col("group").alias("category"), *pair_measures())
+
+
+def pair_measures() -> list[Column]:
     invoices, total = F.col("baskets"), F.col("total_baskets")
-    return pairs.select(
+    return [
         F.col("rank").cast("int").alias("rank"), F.col("item_a").alias("code_a"),
         F.col("item_b").alias("code_b"), invoices.alias("invoices"),
         (invoices / total).alias("support"), (invoices / F.col("count_a")).alias("confidence"),
         (invoices.cast("double") * total / (F.col("count_a").cast("double") * F.col("count_b")))
-        .alias("lift"))
+        .alias("lift")]

@@ -3,7 +3,7 @@ import random
 from collections import Counter
 
 from starloom.operators import cooccurrence
-from starloom.operators.cooccurrence import top_cooccurring_pairs
+from starloom.operators.cooccurrence import top_cooccurring_pairs, top_cooccurring_pairs_per_group
 
 
 def brute_force(rows, k):
@@ -60,3 +60,16 @@ def test_fewer_pairs_than_requested(spark):
     got = [(r["rank"], r["item_a"], r["item_b"], r["baskets"])
            for r in top_cooccurring_pairs(df, 10).collect()]
     assert got == [(1, "x", "y", 1)]
+
+
+def test_pairs_of_each_group_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "FIRST_ROUND_ITEMS", 6)  # enough for one group only
+    groups = {"a": basket_rows(seed=1), "b": basket_rows(seed=2)[:300], "A": [("x", "p"), ("x", "q"), ("y", "q")], "lonely": [("x", "p")]}
+    rows = [(group, *row) for group, own in groups.items() for row in own]
+    found = top_cooccurring_pairs_per_group(spark.createDataFrame(rows, "group string, basket string, item string"), 12).collect()
+    for group, own in groups.items():
+        got = sorted((r["rank"], r["item_a"], r["item_b"], r["baskets"]) for r in found if r["group"] == group)
+        assert got == brute_force(own, 12)
+        counts = Counter(item for _, item in set(own))
+        assert all((r["count_a"], r["count_b"], r["total_baskets"]) == (counts[r["item_a"]], counts[r["item_b"]], len({b for b, _ in own}))
+                   for r in found if r["group"] == group)
