@@ -38,6 +38,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEARNED_ROLE = "assistant"
 TURN, ROLE_END, TURN_END = 0, 1, 2
 MARKS = ("### ", ": ", "</turn>\n")
+# The library can't take white space of any length in one piece.
+_LONG_SPACE = re.compile(r"(\s{10000})")
 _CONTROL = re.compile(r"\\|###|</turn>")
 _ROLE_CONTROL = re.compile(r"\\|###|</turn>|: ")
 _ESCAPED = re.compile(r"\\(\\|###|</turn>|: )")
@@ -60,7 +62,7 @@ class ChatTokenizer:
         self.first_mark = max(table.values()) + 1
 
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+        return [token for part in _LONG_SPACE.split(text) for token in self.encoding.encode_ordinary(part)]
 
     def decode(self, ids: np.ndarray) -> str:
         return self.encoding.decode(ids.tolist())

@@ -144,18 +144,22 @@ def normalise(sentence: Column) -> Column:
 
 
 def known_sentences(documents: DataFrame) -> DataFrame:
-    """(doc_id, place, sentence_id) of every known licence sentence; lines come before sentences."""
+    """(row, doc_id, place, sentence_id) of every known licence sentence.
+
+    ``row`` tells rows of ``documents`` apart, as ids may be null or repeated. The text is cut in
+    three ways, and ``place`` begins with the number of the cut.
+    """
     spark = documents.sparkSession
     table = spark.createDataFrame(list(known_wordings().items()), "sentence string, sentence_id string")
-    marked = documents.filter(F.col("text").rlike(MARKER)).select(
-        "doc_id", F.regexp_replace("text", r"(?i)(GPL-\d\.\d)\+", "$1-or-later").alias("text"))
+    marked = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).filter(F.col("text").rlike(MARKER)).select(
+        "row", "doc_id", F.regexp_replace("text", r"(?i)(GPL-\d\.\d)\+", "$1-or-later").alias("text"))
     paragraphs = F.split(F.regexp_replace("text", LINE_OF_ITS_OWN, "$1\n\n"), PARAGRAPH_END)
     sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(F.regexp_replace(p, LINE_END, " "), SENTENCE_END)))
     cut = marked.withColumn("sentences", F.concat(
         placed(F.split("text", "\n"), 0), placed(sentences, 1), placed(tagged_licenses(F.col("text")), 2)))
-    rows = cut.select("doc_id", F.explode("sentences").alias("s")).select(
-        "doc_id", "s.place", normalise(F.col("s.sentence")).alias("sentence"))
-    return rows.join(F.broadcast(table), "sentence").select("doc_id", "place", "sentence_id").distinct()
+    rows = cut.select("row", "doc_id", F.explode("sentences").alias("s")).select(
+        "row", "doc_id", "s.place", normalise(F.col("s.sentence")).alias("sentence"))
+    return rows.join(F.broadcast(table), "sentence").select("row", "doc_id", "place", "sentence_id").distinct()
 
 
 def tagged_licenses(text: Column) -> Column:
@@ -174,17 +178,20 @@ def placed(sentences: Column, cut: int) -> Column:
 
 
 def rule_pattern(ids: list[str]) -> str:
-    """Regular expression for a comma-separated list that holds ``ids`` in order."""
+    """Regular expression for comma-separated lists, one a line, of which one holds ``ids`` in order."""
     found = ".*".join(f",{re.escape(name)}(?=,)" for name in ids)
     after = UNLESS_NEXT.get(ids[-1])
     return found + (f"(?!(?:,(?!{re.escape(ids[0])},)[^,]+)*,{re.escape(after)},)" if after else "")
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
-    """(doc_id, licenses, sentence_ids) for every document (doc_id, text) with a licence."""
-    found = known_sentences(documents).groupBy("doc_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "sentence_id"))), lambda s: s["sentence_id"]).alias("sentence_ids"))
-    line = F.concat(F.lit(","), F.array_join("sentence_ids", ","), F.lit(","))
+    """(doc_id, licenses, sentence_ids) for every row of ``documents`` (doc_id, text) with a licence."""
+    found = known_sentences(documents).groupBy("row", "doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "sentence_id"))).alias("known"))
+    found = found.withColumn("sentence_ids", F.transform("known", lambda s: s["sentence_id"]))
+    # Each way of cutting the text has a line of its own, which no rule reaches across.
+    own = lambda cut: F.transform(F.filter("known", lambda s: s["place"]["cut"] == cut), lambda s: s["sentence_id"])
+    line = F.concat(F.lit(","), F.concat_ws(",\n,", *(F.array_join(own(cut), ",") for cut in range(3))), F.lit(","))
     patterns = {}
     for license_id, ids in RULES:
         patterns.setdefault(license_id, []).append(rule_pattern(ids))

@@ -1,6 +1,6 @@
 r"""Format-preserving pseudonyms for personal data, in DataFrame functions only.
 
-Mail addresses, telephone, card, account and social-security numbers, IP addresses and
+Mail addresses, telephone, card and social-security numbers, IP addresses and
 dates are replaced by others of the same format. Each replacement is a keyed permutation
 (a Feistel network of ``ROUNDS`` rounds over SHA-256), so different values stay different
 and equal values get the same pseudonym in every document:
@@ -8,6 +8,8 @@ and equal values get the same pseudonym in every document:
 - characters stay digits, lower-case or capital letters; punctuation stays in place;
 - a card number has a valid checksum and so has its pseudonym; other long numbers stay.
   Groups of digits with one separator get the same pseudonym as the unbroken number;
+- telephone numbers are linked by their digits, however these are grouped;
+- a social-security number stays one that can be issued; others are left alone;
 - the parts of an IP address stay between 0 and 255; parts above that mean no address;
 - a date becomes a valid date of the same 400-year cycle; impossible dates stay.
 
@@ -22,6 +24,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.text_batches import unused_name
 from starloom.sources import read_table
 
 KEY_SETTING = "spark.starloom.pseudonym.key"
@@ -32,13 +35,15 @@ ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)"
 ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_DATE = r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])"
 PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
-SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 CARD = r"\d(?:[ -]?\d){12,18}"
 # Up to five whole groups of digits with one separator, seen from every number that begins one.
 CARD_GROUPS = r"(?=\d)(?<!\w)(?=\d(?:[ -]?\d){12})(?=(\d{4,19}+(?!\w)(?:([ -])\d{1,15}+(?!\w)(?:\2\d{1,15}+(?!\w)){0,3})?))\d"
 BEFORE_CARD, AFTER_CARD = "|".join((MAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL)), PHONE
 # Gregorian dates repeat every 146,097 = 189 * 773 days.
 CYCLE_DAYS, CYCLE_PARTS = 146_097, (189, 773)
+# Numbers that a part of a social-security number can have: 001 to 899 but 666, 01 to 99, 0001 to 9999.
+SOCIAL_PARTS = 898, 99, 9999
 
 
 def keyed_hash(key: str, *parts: Column) -> Column:
@@ -117,14 +122,23 @@ def permute_card(value: Column, key: str) -> Column:
     digits = bare_digits(value)
     body = permute_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     other = F.concat(body, check_digit(body).cast("string"))
+    return put_digits(value, other)
 
+
+def put_digits(value: Column, digits: Column) -> Column:
+    """``value`` with other ``digits`` in the places of its own."""
     def written(at: Column) -> Column:
         char = F.substring(value, at, F.lit(1))
-        return F.when(char.isin(" ", "-"), char).otherwise(
-            F.substring(other, F.length(bare_digits(F.substring(value, F.lit(1), at))), F.lit(1)))
+        before = F.regexp_replace(F.substring(value, F.lit(1), at), r"\D", "")
+        return F.when(char.between("0", "9"), F.substring(digits, F.length(before), F.lit(1))).otherwise(char)
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), written), "")
 
 
+def permute_digits(value: Column, key: str) -> Column:
+    """Permute the digits of a value by themselves; everything else stays in place."""
+    return put_digits(value, permute_characters(F.regexp_replace(value, r"\D", ""), key))
+
+
 def permute_date(value: Column, pattern: str, key: str) -> Column:
     day = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
     number = F.date_diff(day, F.lit("1800-01-01").cast("date"))
@@ -139,6 +153,19 @@ def permute_address(value: Column, key: str) -> Column:
         ".", *((F.floor(n / 256 ** k).cast("bigint") % 256).cast("string") for k in (3, 2, 1, 0))))
 
 
+def permute_social(value: Column, key: str) -> Column:
+    area, group, serial = (F.split(value, "-")[i].cast("bigint") for i in range(3))
+    areas, groups, serials = SOCIAL_PARTS
+    number = ((area - 1 - (area > 666).cast("int")) * groups + group - 1) * serials + serial - 1
+    other = permute_number(number, areas, groups * serials, key)
+
+    def written(n: Column) -> Column:
+        place = F.floor(n / (groups * serials)) + 1
+        parts = (place + (place >= 666).cast("int"), F.floor(n / serials) % groups + 1, n % serials + 1)
+        return F.concat_ws("-", *(F.lpad(part.cast("string"), size, "0") for part, size in zip(parts, (3, 2, 4), strict=True)))
+    return F.aggregate(F.array(other), F.lit(""), lambda _, n: written(n))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``personal_pattern`` finds."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -149,20 +176,22 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(ADDRESS), permute_address(value, key))
             .when(whole(ISO_DATE), permute_date(value, "yyyy-MM-dd", key))
             .when(whole(DAY_DATE), permute_date(value, "dd/MM/yyyy", key))
+            .when(whole(SOCIAL), permute_social(value, key))
             .when(whole(CARD), permute_card(value, key))
-            .otherwise(F.concat(code, permute_characters(F.substring(value, F.length(code) + 1, F.length(value)), key))))
+            .otherwise(F.concat(code, permute_digits(F.substring(value, F.length(code) + 1, F.length(value)), key))))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with pseudonyms in ``text``, and ``n_replaced``, the number of values found."""
-    found = (documents.withColumn("_pattern", personal_pattern(F.col("text")))
-             .withColumn("_values", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))))
-    parts = F.split("text", F.col("_pattern"), -1)
+    pattern, values = unused_name(documents, "pattern"), unused_name(documents, "values")
+    found = (documents.withColumn(pattern, personal_pattern(F.col("text")))
+             .withColumn(values, F.regexp_extract_all("text", F.col(pattern), F.lit(0))))
+    parts = F.split("text", F.col(pattern), -1)
     replaced = F.concat(F.get(parts, F.lit(0)), F.array_join(F.zip_with(
-        F.transform("_values", lambda value: pseudonym(value, key)), F.slice(parts, F.lit(2), F.size("_values")),
+        F.transform(values, lambda value: pseudonym(value, key)), F.slice(parts, F.lit(2), F.size(values)),
         lambda value, rest: F.concat(value, rest)), ""))
-    return (found.withColumn("text", F.when(F.size("_values") > 0, replaced).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.greatest(F.lit(0), F.size("_values")).cast("long")).drop("_values", "_pattern"))
+    return (found.withColumn("text", F.when(F.size(values) > 0, replaced).otherwise(F.col("text")))
+            .withColumn("n_replaced", F.greatest(F.lit(0), F.size(values)).cast("long")).drop(values, pattern))
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

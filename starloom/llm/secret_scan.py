@@ -11,7 +11,8 @@ best path, so the stretches between such tokens are decoded on their own.
 
 The field is trained in NumPy on a bounded sample of documents. What the rules find there
 counts as secret, and made-up credentials of common formats are put in between, so that
-other formats are learned too. Null texts are empty and hold nothing.
+other formats are learned too. As with assigned values, a tagged span of fewer than
+``MIN_TAGGED_CHARS`` characters is no secret. Null texts are empty and hold nothing.
 """
 
 from __future__ import annotations
@@ -250,21 +251,33 @@ def find_spans(texts: list[str], tagger: SecretTagger) -> list[list[tuple[int, i
     """(start, kind, end) of all secrets of each text; tagged ones never overlap the rules'."""
     found = [rule_spans(text) for text in texts]
     data = [text.encode("utf-8", "replace") for text in texts]
-    starts = np.cumsum([0, *(len(d) + 1 for d in data)])[:-1]
-    tokens = tokenise(b"\n".join(data), starts)
+    joined, starts = b"\n".join(data), np.cumsum([0, *(len(d) + 1 for d in data)])[:-1]
+    tokens = tokenise(joined, starts)
     tags = tagger.decode(tokens)
     secret = np.flatnonzero(tags != OUTSIDE)
+    if not len(secret):
+        return [sorted(spans) for spans in found]
     follows = (tags[secret] == INSIDE) & (np.diff(secret, prepend=-2) == 1) & (np.diff(tokens.texts[secret], prepend=-1) == 0)
     groups = np.flatnonzero(~follows)
-    for first, last in zip(secret[groups], secret[np.append(groups[1:], len(secret)) - 1] if len(groups) else [], strict=True):
-        number = tokens.texts[first]
-        begin, end = (len(data[number][:place - starts[number]].decode("utf-8", "replace"))
-                      for place in (tokens.starts[first], tokens.ends[last]))
-        if end - begin >= MIN_TAGGED_CHARS and not any(s < end and begin < e for s, _, e in found[number]):
-            found[number].append((begin, 3, end))
+    first, last = secret[groups], secret[np.append(groups[1:], len(secret)) - 1]
+    # Characters before each byte, counted once for all texts.
+    before = np.concatenate([[0], np.cumsum((np.frombuffer(joined, np.uint8) & 0xC0) != 0x80)])
+    numbers = tokens.texts[first]
+    begins, ends = (before[place] - before[starts[numbers]] for place in (tokens.starts[first], tokens.ends[last]))
+    for number in np.unique(numbers):
+        own = (numbers == number) & (ends - begins >= MIN_TAGGED_CHARS)
+        found[number] += apart_from(sorted(found[number]), begins[own], ends[own])
     return [sorted(spans) for spans in found]
 
 
+def apart_from(spans: list[tuple[int, int, int]], begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
+    """Tagged spans from ``begins`` to ``ends`` that overlap none of the sorted ``spans``."""
+    starts = np.array([start for start, _, _ in spans], np.int64)
+    reach = np.maximum.accumulate(np.array([0, *(end for _, _, end in spans)], np.int64))
+    free = reach[np.searchsorted(starts, ends, side="left")] <= begins
+    return [(int(begin), 3, int(end)) for begin, end in zip(begins[free], ends[free], strict=True)]
+
+
 def scan_secrets(text: Column | str, tagger: SecretTagger) -> Column:
     """Array column of (kind, start, end): all secrets of a text in order of their start."""
     limit_batches()

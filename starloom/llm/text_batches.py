@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 1_000_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -29,3 +29,11 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(column)], strict=True):
         yield column.slice(start, end - start)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` with so many underscores in front that no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = "_" + name
+    return name

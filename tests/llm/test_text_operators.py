@@ -2,8 +2,11 @@
 
 import os
 import random
+import re
 import textwrap
+import time
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from starloom.llm.chat_format import ChatTokenizer, escape, read_ranks, unescape
 from starloom.llm.language_id import fit_language_model, predict_language
 from starloom.llm.licenses import MARKER, RULES, SENTENCES, find_licenses, known_wordings
 from starloom.llm.pseudonyms import pseudonymise
-from starloom.llm.secret_scan import fit_secret_tagger, redact, rule_spans, scan_secrets
+from starloom.llm.secret_scan import FEATURES, SecretTagger, find_spans, fit_secret_tagger, redact, rule_spans, scan_secrets
 from starloom.llm.sentencepiece_codec import MODEL_FILE, decode, encode, read_model
 from starloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
@@ -163,3 +166,40 @@ def test_notices_and_tags_of_every_licence(spark):
 def test_every_known_sentence_has_a_marker_word(spark):
     rows = spark.createDataFrame([(text,) for text in [*SENTENCES.values(), *known_wordings()]], "text string")
     assert rows.filter(~F.col("text").rlike(MARKER)).count() == 0
+
+
+def test_telephone_and_social_security_numbers_are_linked_and_stay_possible(spark):
+    # Made-up numbers.
+    texts = ["+1 (555) 123-4567", "+1 555 123 4567", "000-12-3456", "900-12-3456", "123-00-3456", "123-45-0000", "665-12-3456", "667-12-3456"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").selectExpr("*", "1 AS values", "2 AS _values", "3 AS pattern")
+    found = pseudonymise(rows, "key")
+    assert found.columns == [*rows.columns, "n_replaced"] and found.filter("values = 1 AND _values = 2 AND pattern = 3").count() == len(texts)
+    got = [row.text for row in found.orderBy("doc_id").collect()]
+    digits = lambda text: re.sub(r"\D", "", text)
+    assert digits(got[0]) == digits(got[1]) != digits(texts[0]) and re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", got[0])
+    assert got[2:6] == texts[2:6]
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}", text) and text not in texts for text in got[6:])
+
+
+def test_licence_sentences_count_in_order_and_for_their_own_row(spark):
+    grant, keep = SENTENCES["mit-grant"] + ".", SENTENCES["mit-keep"] + "."
+    rows = [(1, f"{keep}\n{grant}"), (2, grant), (2, keep), (None, f"{grant}\n{keep}"), (None, "Licensed under the MIT License")]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(row.doc_id, row.licenses) for row in got] == [(None, ["MIT"])] * 2
+
+
+def test_white_space_of_any_length_is_formatted():
+    tokenizer = ChatTokenizer(read_ranks())
+    turns = [{"role": "assistant", "text": "a" + " " * 1_000_000 + "\n" * 20_000 + "b"}]
+    assert tokenizer.read_back(*tokenizer.assemble(turns))["turns"] == turns
+
+
+def test_tagged_secrets_apart_from_those_of_rules():
+    # Characters of two bytes come before the made-up secrets; the tagger takes every token for one.
+    word = "é" * 3 + " k3Yq9ZtR7pLw2 AKIA" + "Q7" * 9 + " "
+    all_secret = SecretTagger([np.zeros((size, 3)) + [9, 0, 0] for size in FEATURES], np.zeros((3, 3)))
+    started = time.perf_counter()
+    spans, = find_spans([word * 20_000], all_secret)
+    assert time.perf_counter() - started < 20
+    assert [(kind, start % len(word), end - start) for start, kind, end in spans[-2:]] == [(3, 4, 13), (1, 18, 22)]
+    assert len(spans) == 40_000
