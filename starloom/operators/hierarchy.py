@@ -1,11 +1,10 @@
 """Parent/child trees: expansion into root-to-node paths, leaves and level columns.
 
-A tree arrives as an adjacency list (code, parent, name, type). ``expand_tree`` walks it
-from the roots one level per step: the frontier of the last level joins the node table
-on ``child.parent_key = frontier.code_key``. Each step is a broadcast hash join against
-the node table, whose size is checked first; the walk stops when a level is empty.
-Every path carries the match keys it visited, so a child already on the path is not
-added again: cycles reachable through a duplicated code end instead of looping.
+A tree arrives as an adjacency list (code, parent, name, type). ``expand_tree`` builds the
+paths by doubling: every row starts as a chain of one, and in each round a chain whose top
+is not a root yet is put below the chains that end at its parent. Chains double in length,
+so a tree of depth d takes about log2(d) joins. A chain never holds a key twice: cycles
+reachable through a duplicated code end instead of looping, and other cycles die out.
 Nodes that no root reaches (orphans, unreachable cycles) never appear.
 """
 
@@ -20,8 +19,8 @@ from starloom.session import materialize
 
 PATH_SEPARATOR = " > "
 
-# Largest node table broadcast to each task; reference trees hold a few thousand rows.
-BROADCAST_NODE_LIMIT = 2_000_000
+# Largest set of paths, in bytes of text, that is broadcast to each task.
+BROADCAST_PATH_BYTES = 64_000_000
 
 
 @dataclass(frozen=True)
@@ -57,17 +56,30 @@ def root_condition(parent: Column, spec: TreeSpec) -> Column:
 
 @dataclass
 class ExpandedTree:
-    """Paths of a tree and a proven upper bound of their number."""
+    """Paths of a tree and the measured size of their texts."""
 
     paths: DataFrame
-    path_rows: int
+    path_bytes: int
 
 
-def _bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
+def broadcast_within(df: DataFrame, size: int) -> DataFrame:
+    """Mark ``df`` for broadcast if its measured ``size`` in bytes allows it."""
+    return F.broadcast(df) if size <= BROADCAST_PATH_BYTES else df
 
 
-def expand_tree(nodes: DataFrame, spec: TreeSpec, checkpoint_every: int = 8) -> ExpandedTree:
+def _join_paths(upper: str, lower: str) -> Column:
+    return F.concat(F.col(upper), F.lit(PATH_SEPARATOR), F.col(lower))
+
+
+def _chain_counts(chains: DataFrame) -> tuple[int, int]:
+    """Unfinished chains, and the bytes that all chains take."""
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c in ("name_path", "type_path")]
+    codes = F.octet_length(F.concat_ws("", F.col("code_path")))
+    row = chains.agg(F.count_if(~F.col("rooted")), F.sum(text[0] + text[1] + 2 * codes + 100)).first()
+    return row[0], row[1] or 0
+
+
+def expand_tree(nodes: DataFrame, spec: TreeSpec) -> ExpandedTree:
     """One row per root-to-node path.
 
     Output columns: ``code``, ``name``, ``node_type``, ``parent`` (as stored), ``depth``
@@ -75,70 +87,46 @@ def expand_tree(nodes: DataFrame, spec: TreeSpec, checkpoint_every: int = 8) ->
     part is NULL), ``is_leaf`` (no row names this code as parent, compared untrimmed),
     ``match_key`` and ``code_path`` (array of codes as stored, root first).
     """
-    prepared = nodes.select(
+    rows = nodes.select(
         F.col(spec.code).alias("code"),
-        F.col(spec.parent).alias("parent"),
         F.col(spec.name).alias("name"),
         F.col(spec.node_type).alias("node_type"),
+        F.col(spec.parent).alias("parent"),
         _match_key(F.col(spec.code), spec).alias("match_key"),
-        _match_key(F.col(spec.parent), spec).alias("parent_key"),
-    )
-    node_rows = nodes.count()
-    children = _bounded_broadcast(prepared.filter(F.col("parent_key").isNotNull()), node_rows)
-
-    level = (prepared.filter(root_condition(F.col("parent"), spec))
-             .select("code", "name", "node_type", "parent", "match_key",
-                     F.lit(1).alias("depth"),
-                     F.col("name").cast("string").alias("name_path"),
-                     F.col("node_type").cast("string").alias("type_path"),
-                     F.array(F.col("match_key")).alias("visited"),
-                     F.array(F.col("code").cast("string")).alias("code_path")))
-    level = level.persist()
-    level_rows = level.count()
-    levels = []
-    total = 0
-    depth = 1
-    while level_rows > 0:
-        levels.append(level)
-        total += level_rows
-        frontier = level.select(
-            F.col("match_key").alias("f_key"), F.col("name_path").alias("f_name_path"),
-            F.col("type_path").alias("f_type_path"), F.col("visited").alias("f_visited"),
-            F.col("code_path").alias("f_code_path"), F.col("depth").alias("f_depth"))
-        step = (frontier.join(children, frontier["f_key"] == children["parent_key"])
-                .filter(~F.array_contains(F.col("f_visited"), F.col("match_key")))
-                .select(
-                    "code", "name", "node_type", "parent", "match_key",
-                    (F.col("f_depth") + 1).alias("depth"),
-                    F.concat(F.col("f_name_path"), F.lit(PATH_SEPARATOR),
-                             F.col("name")).alias("name_path"),
-                    F.concat(F.col("f_type_path"), F.lit(PATH_SEPARATOR),
-                             F.col("node_type")).alias("type_path"),
-                    F.concat(F.col("f_visited"), F.array(F.col("match_key"))).alias("visited"),
-                    F.concat(F.col("f_code_path"),
-                             F.array(F.col("code").cast("string"))).alias("code_path")))
-        depth += 1
-        step = materialize(step) if depth % checkpoint_every == 0 else step.persist()
-        level_rows = step.count()
-        if level_rows == 0:
-            step.unpersist()
-        level = step
-
-    columns = ["code", "name", "node_type", "parent", "match_key", "depth",
-               "name_path", "type_path", "code_path"]
-    if levels:
-        paths = levels[0].select(*columns)
-        for extra in levels[1:]:
-            paths = paths.unionByName(extra.select(*columns))
-    else:
-        paths = level.select(*columns).limit(0)
+        _match_key(F.col(spec.parent), spec).alias("top_parent"),
+        F.col(spec.name).cast("string").alias("name_path"),
+        F.col(spec.node_type).cast("string").alias("type_path"),
+        F.array(F.col(spec.code).cast("string")).alias("code_path"),
+    ).withColumn("keys", F.array("match_key"))
+    # A root whose blank parent equals a blank code also hangs below that code.
+    below = F.col("top_parent").isNotNull() & F.col("match_key").isNotNull()
+    starts = F.array_compact(F.array(F.when(root_condition(F.col("parent"), spec), F.lit(True)),
+                                     F.when(below, F.lit(False))))
+    chains = materialize(rows.withColumn("rooted", F.explode(starts)))
+    finished = chains.filter("rooted")
+    unfinished, total = _chain_counts(chains)
+    while unfinished:
+        lower = chains.filter("NOT rooted")
+        upper = finished.unionByName(lower).select(
+            F.col("match_key").alias("end_key"),
+            *[F.col(c).alias(f"upper_{c}") for c in ("top_parent", "name_path", "type_path", "code_path", "keys", "rooted")])
+        joined = (lower.join(broadcast_within(upper, total), F.col("top_parent") == F.col("end_key"))
+                  .filter(~F.arrays_overlap("upper_keys", "keys")))
+        chains = materialize(joined.select(
+            "code", "name", "node_type", "parent", "match_key", F.col("upper_top_parent").alias("top_parent"),
+            _join_paths("upper_name_path", "name_path").alias("name_path"),
+            _join_paths("upper_type_path", "type_path").alias("type_path"),
+            F.concat("upper_code_path", "code_path").alias("code_path"),
+            F.concat("upper_keys", "keys").alias("keys"), F.col("upper_rooted").alias("rooted")))
+        finished = finished.unionByName(chains.filter("rooted"))
+        unfinished, size = _chain_counts(chains)
+        total += size
 
     parents = nodes.select(F.col(spec.parent).alias("leaf_probe")).filter(
         F.col("leaf_probe").isNotNull()).distinct()
-    paths = (paths.join(_bounded_broadcast(parents, node_rows),
-                        paths["code"] == parents["leaf_probe"], "left")
-             .withColumn("is_leaf", F.col("leaf_probe").isNull())
-             .drop("leaf_probe"))
+    paths = (finished.join(broadcast_within(parents, total), F.col("code") == F.col("leaf_probe"), "left")
+             .select("code", "name", "node_type", "parent", "match_key", F.size("code_path").alias("depth"),
+                     "name_path", "type_path", "code_path", F.col("leaf_probe").isNull().alias("is_leaf")))
     return ExpandedTree(paths, total)
 
 

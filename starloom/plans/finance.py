@@ -28,11 +28,11 @@ from starloom.functions import (
     strip_edges,
 )
 from starloom.operators.hierarchy import (
-    BROADCAST_NODE_LIMIT,
     COST_TREE,
     GL_TREE,
     PROFIT_TREE,
     ExpandedTree,
+    broadcast_within,
     expand_tree,
     path_levels,
 )
@@ -88,7 +88,7 @@ class FinanceTrees:
 
 def expand_finance_trees(gl_accounts: DataFrame, cost_centers: DataFrame,
                          profit_centers: DataFrame) -> FinanceTrees:
-    """Expand the three trees; their level-by-level jobs are small, so run them side by side."""
+    """Expand the three trees; their jobs are small, so run them side by side."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -98,10 +98,6 @@ def expand_finance_trees(gl_accounts: DataFrame, cost_centers: DataFrame,
         return FinanceTrees(gl.result(), cost.result(), profit.result())
 
 
-def _bounded(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
-
-
 def _leaf_levels(tree: ExpandedTree, count: int) -> DataFrame:
     leaves = tree.paths.filter(F.col("is_leaf"))
     return leaves.select(
@@ -122,7 +118,7 @@ def build_gl_dim(trees: FinanceTrees, staged: DataFrame) -> DataFrame:
     booked = (staged.filter(F.col("gl_account").isNotNull())
               .groupBy("gl_account").agg(F.min("currency").alias("currency")))
     leaves = _one_path_per_code(_leaf_levels(trees.gl, 3), 3)
-    dim = _bounded(leaves, trees.gl.path_rows).join(
+    dim = broadcast_within(leaves, trees.gl.path_bytes).join(
         booked, F.col("code") == F.col("gl_account"))
     return dim.select(
         F.col("code").alias("gl_code"), F.col("name").alias("gl_name"), "currency",
@@ -147,7 +143,7 @@ def build_profit_dim(trees: FinanceTrees, staged: DataFrame) -> DataFrame:
               .agg(min_tuple(attrs).alias("a"))
               .select("booked_code", *unpack_tuple("a", attrs)))
     leaves = _one_path_per_code(_leaf_levels(trees.profit, 5), 5)
-    dim = _bounded(leaves, trees.profit.path_rows).join(
+    dim = broadcast_within(leaves, trees.profit.path_bytes).join(
         booked, F.trim(F.col("code")) == F.col("booked_code"))
     return dim.select(
         F.col("code").alias("profit_center_code"), "name", *attrs,
@@ -172,7 +168,7 @@ class FinanceDims:
 
 
 def build_dims(trees: FinanceTrees, staged: DataFrame) -> FinanceDims:
-    bound = max(trees.gl.path_rows, trees.cost.path_rows, trees.profit.path_rows)
+    bound = max(trees.gl.path_bytes, trees.cost.path_bytes, trees.profit.path_bytes)
     return FinanceDims(build_gl_dim(trees, staged), build_cost_dim(trees),
                        build_profit_dim(trees, staged), bound)
 
@@ -198,11 +194,11 @@ def classify_lines(staged: DataFrame, dims: FinanceDims) -> DataFrame:
     ``unknown_cost_center``, ``unknown_account``, ``time_of_day``, ``grain_duplicate``.
     Codes match the dimensions exactly (untrimmed, case kept).
     """
-    pc = _bounded(dims.profit.select(F.col("profit_center_code").alias("pc_hit")).distinct(),
-                  dims.bound)
-    cc = _bounded(dims.cost.select(F.col("cost_center_code").alias("cc_hit")).distinct(),
-                  dims.bound)
-    gl = _bounded(dims.gl.select(F.col("gl_code").alias("gl_hit"), "level1_name"), dims.bound)
+    pc = broadcast_within(dims.profit.select(F.col("profit_center_code").alias("pc_hit")).distinct(),
+                          dims.bound)
+    cc = broadcast_within(dims.cost.select(F.col("cost_center_code").alias("cc_hit")).distinct(),
+                          dims.bound)
+    gl = broadcast_within(dims.gl.select(F.col("gl_code").alias("gl_hit"), "level1_name"), dims.bound)
     lines = (staged
              .join(pc, staged["profit_center_code"] == pc["pc_hit"], "left")
              .join(cc, staged["cost_center_code"] == cc["cc_hit"], "left")

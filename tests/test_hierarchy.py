@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from starloom.operators import hierarchy
 from starloom.operators.hierarchy import COST_TREE, GL_TREE, expand_tree, unreachable_nodes
+from starloom.session import materialize
 
 
 def brute_force_paths(rows, trim):
@@ -71,3 +73,25 @@ def test_unreachable_reasons(spark):
     assert got == {"1": "cycle", "2": "missing_parent", "3": "below_unreachable", "4": "cycle",
                    "5": "cycle", "6": "below_unreachable"}
     assert reached.filter(F.col("code") == 1).count() == 1
+
+
+def test_a_chain_of_a_thousand_accounts_takes_few_rounds(spark, monkeypatch):
+    # Made-up chain 1 > 2 > ... > 1000 with a cycle of three accounts beside it.
+    rows = [(i, f"n{i}", "Group", i - 1 if i > 1 else None) for i in range(1, 1001)]
+    rows += [(2001, "x", "Group", 2003), (2002, "y", "Group", 2001), (2003, "z", "Group", 2002)]
+    nodes = spark.createDataFrame(rows, "gl_code long, gl_name string, node_type string, parent_gl_code long")
+    rounds = []
+    monkeypatch.setattr(hierarchy, "materialize", lambda df: rounds.append(1) or materialize(df))
+    got = {r["code"]: r for r in expand_tree(nodes, GL_TREE).paths.collect()}
+    assert len(rounds) <= 12
+    assert len(got) == 1000
+    for code in (1, 2, 3, 511, 512, 513, 1000):
+        assert got[code]["depth"] == code
+        assert got[code]["name_path"] == " > ".join(f"n{i}" for i in range(1, code + 1))
+        assert got[code]["code_path"] == [str(i) for i in range(1, code + 1)]
+        assert got[code]["is_leaf"] == (code == 1000)
+
+
+def test_an_empty_tree_has_no_paths(spark):
+    nodes = spark.createDataFrame([], "gl_code long, gl_name string, node_type string, parent_gl_code long")
+    assert expand_tree(nodes, GL_TREE).paths.collect() == []
