@@ -1,16 +1,18 @@
 """Benchmark decontamination with SimHash windows, in DataFrame operations only.
 
 A document leaks a benchmark item if a window as long as the item has nearly the same
-five-word shingles. Windows without any common shingle have similarity 0, so only windows
-that some common shingle lines up with the item are fingerprinted. A fingerprint has 64
-bits; each is the sign of a sum over the window's shingles, weighted by their letters. The
-bits are cut into ``RADIUS + 1`` blocks: fingerprints that differ in at most ``RADIUS`` bits
-agree in one block, so joining on blocks finds all of them. At the lowest similarity that
-counts, about one bit in seven differs and a pair lies beyond the radius once in about
+five-word shingles, at least one of them at its place in the item. Only such windows, found
+by joining shingles, are fingerprinted; other offsets of the same passage are not tried. A
+fingerprint has 64 bits; each is the sign of a sum over the window's shingles, weighted by
+their letters. The bits are cut into ``RADIUS + 1`` blocks: fingerprints that differ in at
+most ``RADIUS`` bits agree in one block, so joining on item and block finds all of them, and
+a window is only compared with items that it shares a shingle with. At the lowest similarity
+that counts, about one bit in seven differs and a pair lies beyond the radius once in about
 100,000 cases. The weighted Jaccard similarity of the shingles then decides.
 
-Words are runs of letters and digits in lower case. Items of fewer than five words are too
-short to tell a leak and are not searched. Null and empty texts leak nothing, rows with a
+Words are runs of letters and digits in lower case. An item of fewer than five words has no
+shingle and would turn up in many clean sentences; it leaks where it fills a whole line of a
+document. Items without words are not searched. Null and empty texts leak nothing, rows with a
 null id are never reported, and rows that share a ``doc_id`` are reported once.
 """
 
@@ -82,40 +84,58 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. ``first_word`` is
     where the most similar window begins, counted in words from 0.
     """
-    items = (benchmark.select("item_id", text_words("text").alias("words"))
-             .filter(F.size("words") >= SHINGLE_WORDS).dropDuplicates(["item_id", "words"])
-             .withColumn("shingles", weighted_shingles("words")).withColumn("width", F.size("shingles")).drop("words"))
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "shingles")))
-    marks = materialize(items.select("width", F.posexplode("shingles").alias("place", "s"))
-                        .select(F.col("s.hash").alias("hash"), "place", "width").distinct())
+    named = (benchmark.select("item_id", text_words("text").alias("words"))
+             .filter(F.size("words") >= SHINGLE_WORDS).withColumn("shingles", weighted_shingles("words")))
+    named = materialize(named.select("item_id", F.xxhash64("shingles").alias("item"), "shingles").dropDuplicates(["item_id", "item"]))
+    items = named.drop("item_id").dropDuplicates(["item"])
+    marks = materialize(items.select("item", F.size("shingles").alias("width"), F.posexplode("shingles").alias("place", "s"))
+                        .select(F.col("s.hash").alias("hash"), "place", "width", "item").distinct())
 
     worded = documents.filter("doc_id IS NOT NULL").select("doc_id", text_words("text").alias("words"))
     shingles = worded.select("doc_id", F.posexplode(F.transform(positions("words"), lambda at: shingle("words", at)))
                              .alias("at", "hash"))
     starts = (shingles.join(small_side(marks), "hash")
-              .select("doc_id", "width", F.greatest(F.lit(0), F.col("at") - F.col("place")).alias("start")).distinct())
-    starts = materialize(starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width")).alias("windows")))
+              .groupBy("doc_id", "width", F.greatest(F.lit(0), F.col("at") - F.col("place")).alias("start"))
+              .agg(F.collect_set("item").alias("items")))
+    starts = materialize(starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width", "items")).alias("windows")))
 
     hit = (documents.select("doc_id", "text").join(small_side(starts), "doc_id")
            .select("doc_id", "windows", text_words("text").alias("words"))
            .select("doc_id", "windows", weighted_shingles("words").alias("all")))
     windows = (hit.select("doc_id", "all", F.explode("windows").alias("w"))
-               .select("doc_id", "w.start", "w.width", F.slice("all", F.col("w.start") + 1, F.col("w.width")).alias("shingles"))
+               .select("doc_id", "w.start", "w.items", F.slice("all", F.col("w.start") + 1, F.col("w.width")).alias("shingles"))
                .withColumn("content", F.xxhash64("shingles")))
     # Copies of a passage have the same content; each distinct one is compared once.
     windows = materialize(windows.filter(F.size("shingles") > 0))
-    distinct = fingerprints(windows.dropDuplicates(["content", "width"]).drop("doc_id", "start"), ["content", "width"])
-
-    posted = lambda rows: rows.withColumn("block", F.explode(fingerprint_blocks("fingerprint")))
-    known = fingerprints(items, ["item"]).withColumnRenamed("fingerprint", "own").withColumnRenamed("shingles", "wanted")
-    known = known.withColumn("block", F.explode(fingerprint_blocks("own")))
-    pairs = (posted(distinct).join(known, ["width", "block"])
-             .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("own"))) <= RADIUS)
-             .withColumn("similarity", shingle_similarity("shingles", "wanted")).filter(F.col("similarity") >= SIMILARITY)
-             .select("content", "width", "item_id", "similarity").distinct())
-    return (windows.select("doc_id", "start", "width", "content").join(pairs, ["content", "width"])
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"),
-                                              F.max_by("start", F.struct("similarity", -F.col("start"))).alias("first_word")))
+    contents = windows.select("content", "shingles").dropDuplicates(["content"])
+
+    posted = lambda rows, name: (fingerprints(rows, [name]).select(name, F.col("fingerprint").alias(f"{name}_bits"))
+                                 .withColumn("block", F.explode(fingerprint_blocks(f"{name}_bits"))))
+    sharing = windows.select("content", F.explode("items").alias("item")).distinct()
+    near = (sharing.join(posted(contents, "content"), "content").join(posted(items, "item"), ["item", "block"])
+            .filter(F.bit_count(F.col("content_bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+            .select("content", "item").distinct())
+    pairs = (near.join(contents, "content").join(items.withColumnRenamed("shingles", "wanted"), "item")
+             .select("content", "item", shingle_similarity("shingles", "wanted").alias("similarity"))
+             .filter(F.col("similarity") >= SIMILARITY).join(named.select("item", "item_id"), "item"))
+    leaks = (windows.select("doc_id", "start", "content").join(pairs, "content")
+             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"),
+                                               F.max_by("start", F.struct("similarity", -F.col("start"))).alias("first_word")))
+    return leaks.unionByName(find_short_items(documents, benchmark))
+
+
+def find_short_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Leaks of items of fewer than five words: lines of a document with just these words."""
+    short = lambda words: F.size(words).between(1, SHINGLE_WORDS - 1)
+    items = materialize(benchmark.select("item_id", text_words("text").alias("words")).filter(short("words")).distinct())
+    lines = F.split("text", r"\R")
+    hits = (documents.filter("doc_id IS NOT NULL")
+            .select("doc_id", F.posexplode(F.transform(lines, text_words)).alias("line", "words")).filter(short("words"))
+            .join(small_side(items), "words").groupBy("doc_id", "item_id", "words").agg(F.min("line").alias("line")))
+    before = F.array_join(F.slice(lines, 1, F.col("line")), "\n")
+    return (documents.select("doc_id", "text").join(hits, "doc_id")
+            .filter(text_words(F.get(lines, F.col("line"))) == F.col("words"))
+            .groupBy("doc_id", "item_id").agg(F.lit(1.0).alias("similarity"), F.min(F.size(text_words(before))).alias("first_word")))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,47 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert set(got) == {(1, 7), (5, 7)}
     assert got[1, 7].similarity == 1.0
     assert got[5, 7].first_word == 3
+
+
+def test_short_items_leak_where_they_fill_a_line(spark):
+    docs = [(1, "A list.\r\nToo, SHORT!\nend"), (2, "this is too short a text"), (3, "too short"), (4, "too\nshort"), (5, None)]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                       spark.createDataFrame([(8, "too short"), (9, "?!"), (10, "")], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.similarity, r.first_word) for r in leaks.collect()} == {(1, 8, 1.0, 2), (3, 8, 1.0, 0)}
+
+
+def test_leaks_match_a_search_of_every_aligned_window(spark):
+    # Made-up texts of few words, so that items share shingles with each other and with clean texts.
+    rng = np.random.default_rng(5)
+    vocabulary = ["a", "bb", "ccc", "dddd", "eeeee", "ffffff"]
+    draw = lambda n: [vocabulary[i] for i in rng.integers(0, len(vocabulary), n)]
+    items = {i: draw(12 + 3 * i) for i in range(6)}
+    items[6] = items[2]
+    docs = {}
+    for i in range(120):
+        passage = list(items[i % 7])
+        for _ in range(i % 4):
+            passage[rng.integers(0, len(passage))] = "changed"
+        docs[i] = draw(i % 9) + passage + draw(20)
+
+    def shingles(words):
+        return {tuple(words[k:k + 5]): sum(map(len, words[k:k + 5])) for k in range(len(words) - 4)}
+
+    expected = {}
+    for (doc, text), (item, wanted) in itertools.product(docs.items(), items.items()):
+        want = shingles(wanted)
+        for start in range(len(text) - 4):
+            window = text[start:start + len(wanted)]
+            if start and not any(window[k:k + 5] == wanted[k:k + 5] for k in range(len(window) - 4)):
+                continue
+            have = shingles(window)
+            union = have | want
+            similarity = sum(want[s] for s in have.keys() & want.keys()) / sum(union.values())
+            if similarity >= 0.8 and similarity > expected.get((doc, item), (0, 0))[0]:
+                expected[doc, item] = similarity, start
+    leaks = find_leaks(spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id bigint, text string"),
+                       spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id bigint, text string"))
+    got = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in leaks.collect()}
+    assert len(expected) > 20
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k][0] - expected[k][0]) < 1e-9 and got[k][1] == expected[k][1] for k in got)
