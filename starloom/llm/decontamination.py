@@ -133,7 +133,7 @@ def find_short_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("doc_id", F.posexplode(F.transform(lines, text_words)).alias("line", "words")).filter(short("words"))
             .join(small_side(items), "words").groupBy("doc_id", "item_id", "words").agg(F.min("line").alias("line")))
     before = F.array_join(F.slice(lines, 1, F.col("line")), "\n")
-    return (documents.select("doc_id", "text").join(hits, "doc_id")
+    return (documents.select("doc_id", "text").join(small_side(materialize(hits)), "doc_id")
             .filter(text_words(F.get(lines, F.col("line"))) == F.col("words"))
             .groupBy("doc_id", "item_id").agg(F.lit(1.0).alias("similarity"), F.min(F.size(text_words(before))).alias("first_word")))
 
