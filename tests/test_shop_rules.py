@@ -1,5 +1,6 @@
 """Cleaning rules and the shop load on lines made up for the tests."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -81,3 +82,14 @@ def test_one_day_replaces_only_itself(spark, members, tmp_path):
     assert keys() == before == {("A1", 3), ("N1", 10), ("N2", 11)}
     day(1, [{}])  # a corrected delivery
     assert keys() == {("A1", 3), ("N2", 11)} and read_runs(spark, f"{target}/fact_sales").count() == 2
+
+
+def test_cleaning_is_compiled_in_methods_that_the_jvm_compiles_too(spark, tmp_path, capsys):
+    raw_lines(spark, [{}]).write.parquet(str(tmp_path / "lines"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else no code is shown before a run
+    try:
+        sal.clean_sales_lines(spark.read.parquet(str(tmp_path / "lines"))).explain(mode="codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
